@@ -7,9 +7,10 @@ work evenly.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.schema import RAW_PARTITION_COLUMNS
@@ -77,27 +78,25 @@ def write_partitioned_table(
 def replace_date_partitions(spark: SparkSession, df: DataFrame, table: str, dates: Iterable) -> None:
     """Replace exactly the given ``date`` partitions of a table with the rows of ``df``.
 
-    Days with rows are replaced with a dynamic partition overwrite, which never
-    touches other days.  Dynamic overwrite ignores days without rows, so every
-    covered day that ended up empty is overwritten explicitly with no rows.
-    ``df`` must hold only rows of the given dates, in the table's column order.
+    Days with rows are replaced by one dynamic partition overwrite, which never
+    touches other days.  The dates it wrote are observed during that same
+    write (no second pass over ``df``).  Dynamic overwrite leaves days without
+    rows as they were, so each covered day that got no rows is then
+    overwritten explicitly with an empty result.  ``df`` must hold only rows
+    of the given dates (or undated rows); columns are matched by name.
     """
     dates = sorted({str(d) for d in dates})
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
-    if not dates:
-        return
-    date_list = ", ".join(f"DATE'{d}'" for d in dates)
-    written = {
-        str(r["date"])
-        for r in spark.table(table).where(f"date IN ({date_list})").select("date").distinct().collect()
-    }
-    data_columns = ", ".join(f"`{c}`" for c in spark.table(table).columns if c != "date")
+    target = spark.table(table)
+    seen = Observation(f"dates_written_{uuid.uuid4().hex[:8]}")
+    rows = df.select(*target.columns).observe(seen, F.collect_set(F.col("date").cast("string")).alias("dates"))
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    written = set(seen.get.get("dates") or [])
+    empty_columns = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in target.schema.fields if f.name != "date"
+    )
     for d in dates:
         if d not in written:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (date = DATE'{d}') "
-                f"SELECT {data_columns} FROM {table} WHERE false"
-            )
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (date = DATE'{d}') SELECT {empty_columns} WHERE false")
 
 
 def file_layout(table_or_df: DataFrame, partition_cols: Sequence[str] = RAW_PARTITION_COLUMNS) -> DataFrame:

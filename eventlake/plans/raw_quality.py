@@ -16,9 +16,10 @@ from eventlake.functions.money import price_cents
 from eventlake.functions.timestamps import event_instant, utc_date
 from eventlake.operators.dedup import first_per_key
 from eventlake.operators.ingest import flatten_payload
+from eventlake.operators.staging import QUARANTINE_SCHEMA, create_quarantine_table
 from eventlake.operators.staging import extract_previous_day as extract_days
 from eventlake.operators.validate import reject_counts_columns, with_reject_reason
-from eventlake.runtime import read_table
+from eventlake.runtime import new_run_dir, read_table, run_tag
 from eventlake.schema import PAYLOAD_FIELDS, REJECT_REASONS
 
 
@@ -66,8 +67,17 @@ def undated_rejects(raw: DataFrame) -> DataFrame:
 
 
 def triage_null_date_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate the raw rows that landed without a date, which no daily run selects."""
-    return undated_rejects(load_raw(spark, tables_dir)).select("topic", "event_id", "timestamp", "reject_reason")
+    """Validate the raw rows that landed without a date, which no daily run selects.
+
+    The rejects are written to a quarantine table (their date partition is the
+    null partition) so that they are kept for repair rather than lost.
+    """
+    run = new_run_dir(spark, "triage")
+    table = f"silver.quarantine_{run_tag(run)}"
+    create_quarantine_table(spark, table, f"{run}/quarantine")
+    rejects = undated_rejects(load_raw(spark, tables_dir)).select(*[f.name for f in QUARANTINE_SCHEMA.fields])
+    rejects.write.insertInto(table)
+    return spark.table(table).select("topic", "event_id", "timestamp", "reject_reason")
 
 
 def dedup_raw(raw: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ temporary folder would not survive the loss of an executor or the driver host.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,17 @@ BROADCAST_ROW_LIMIT = 100_000
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder of the session; raise when none is configured."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The shared checkpoint folder of the session.
+
+    A cluster session must name one in ``spark.checkpoint.dir``.  A local-mode
+    session without one (a single machine, as in tests) gets a fresh
+    temporary folder, since all its executors share that machine's disk.
+    """
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="eventlake-"))
+        root = sc.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set: configure a shared folder (HDFS, object store) "
