@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.runtime import session_conf
 from eventlake.schema import RAW_PARTITION_COLUMNS
 
 DEFAULT_MAX_RECORDS_PER_FILE = 1000
@@ -89,7 +90,9 @@ def replace_date_partitions(spark: SparkSession, df: DataFrame, table: str, date
     target = spark.table(table)
     seen = Observation(f"dates_written_{uuid.uuid4().hex[:8]}")
     rows = df.select(*target.columns).observe(seen, F.collect_set(F.col("date").cast("string")).alias("dates"))
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").insertInto(table)
+    # insertInto takes the overwrite mode from the session, not from writer options.
+    with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        rows.write.insertInto(table, overwrite=True)
     written = set(seen.get.get("dates") or [])
     empty_columns = ", ".join(
         f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in target.schema.fields if f.name != "date"

@@ -7,8 +7,10 @@ temporary folder would not survive the loss of an executor or the driver host.
 
 from __future__ import annotations
 
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,3 +73,17 @@ def cut_lineage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     path = new_run_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+@contextlib.contextmanager
+def session_conf(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Set a session setting for the duration of a block and restore the previous value."""
+    previous = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, previous)
