@@ -8,6 +8,7 @@ on a bounded DataFrame and on a stream.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +18,17 @@ from eventlake.functions.timestamps import text_date
 from eventlake.schema import PAYLOAD_FIELDS, RAW_COLUMNS
 
 
-def flatten_envelope(records: DataFrame, event_col: str = "event") -> DataFrame:
+def flatten_envelope(records: DataFrame, event_col: str = "event", keep: Sequence[str] = ()) -> DataFrame:
     """Lift the four envelope fields of a parsed event next to ``topic``.
 
-    ``payload`` stays nested; other transport columns are dropped.  When the
-    input has no ``topic`` column none is invented here (see :func:`default_topic`).
+    ``payload`` stays nested; other transport columns are dropped unless named
+    in ``keep``.  When the input has no ``topic`` column none is invented here
+    (see :func:`default_topic`).
     """
     cols = [F.col(f"{event_col}.{name}").alias(name) for name in ("event_id", "event_type", "timestamp", "payload")]
     if "topic" in records.columns:
         cols.append(F.col("topic"))
-    return records.select(*cols)
+    return records.select(*cols, *keep)
 
 
 def derive_event_date(events: DataFrame, today: dt.date | str | None = None) -> DataFrame:
@@ -59,11 +61,16 @@ def parse_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
     return records.withColumn("event", parse_event(decode_value(value_col)))
 
 
-def records_to_raw(records: DataFrame, value_col: str = "value", today: dt.date | str | None = None) -> DataFrame:
-    """Turn topic records (or untagged messages) into rows of the raw event table."""
-    events = flatten_envelope(parse_messages(records, value_col))
+def records_to_raw(
+    records: DataFrame, value_col: str = "value", today: dt.date | str | None = None, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Turn topic records (or untagged messages) into rows of the raw event table.
+
+    ``keep`` names input columns to carry along after the raw columns.
+    """
+    events = flatten_envelope(parse_messages(records, value_col), keep=keep)
     events = default_topic(derive_event_date(events, today))
-    return events.select(*RAW_COLUMNS)
+    return events.select(*RAW_COLUMNS, *keep)
 
 
 def flatten_payload(raw: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ twice at one position (watermarked state) -> apply saved start floors
 The sink is Spark's file sink on the table's location.  It commits each batch
 in its ``_spark_metadata`` log together with the checkpoint, so a batch that is
 replayed after a crash is not appended twice, and readers only see committed
-files.  Rows are partitioned by topic and date with no shuffle before the
-write; the file cap bounds file size.  The row count of each batch is taken
+files.  Rows are clustered by topic, date and a salt before the write, so a
+directory gets a few files per batch rather than one per task; the file cap
+bounds file size.  The row count of each batch is taken
 with ``observe`` during the write, so every batch reads its source once.
 """
 
@@ -33,6 +34,9 @@ from eventlake.sources.topics import (
 )
 
 ROWS_METRIC = "rows_written"
+# Tasks (and so files) per (topic, date) directory and micro-batch.
+DEFAULT_WRITE_SPREAD = 4
+_SALT = "_write_salt"
 FLOOR_SCHEMA = "topic string, partition int, offset bigint"
 
 
@@ -72,11 +76,22 @@ def raw_event_stream(
     floors: DataFrame | None = None,
     pattern: str = SUBSCRIBE_PATTERN,
     dedup_delay: str = "1 hour",
+    write_spread: int | None = DEFAULT_WRITE_SPREAD,
 ) -> DataFrame:
-    """Raw event rows from a stream of topic records (subscribe, dedup positions, floors, parse)."""
+    """Raw event rows from a stream of topic records (subscribe, dedup positions, floors, parse).
+
+    With ``write_spread`` the rows are clustered by (topic, date) and a hash
+    of their broker position before the sink: each directory then receives at
+    most ``write_spread`` files per batch instead of one per task, and a hot
+    topic-day is still written by ``write_spread`` tasks.
+    """
     taken = distinct_records_stream(subscribe_topic_pattern(records, pattern), dedup_delay)
     taken = start_from_offsets(taken, floors)
-    return records_to_raw(taken)
+    if not write_spread:
+        return records_to_raw(taken)
+    salted = taken.withColumn(_SALT, F.pmod(F.xxhash64("partition", "offset"), F.lit(write_spread)))
+    raw = records_to_raw(salted, keep=(_SALT,))
+    return raw.repartition(*RAW_PARTITION_COLUMNS, _SALT).drop(_SALT)
 
 
 def start_ingest(
@@ -92,6 +107,7 @@ def start_ingest(
     compression: str = DEFAULT_COMPRESSION,
     pattern: str = SUBSCRIBE_PATTERN,
     dedup_delay: str = "1 hour",
+    write_spread: int | None = DEFAULT_WRITE_SPREAD,
 ) -> StreamingQuery:
     """Start the ingest stream into ``target`` and return the running query.
 
@@ -101,7 +117,7 @@ def start_ingest(
     create_event_table(spark, target.table, target.location)
     floors = saved_floors(spark, target.checkpoint, start_offsets)
     records = read_topic_stream(spark, source_path, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    rows = count_batch_rows(raw_event_stream(records, floors, pattern, dedup_delay))
+    rows = count_batch_rows(raw_event_stream(records, floors, pattern, dedup_delay, write_spread))
     writer = (
         rows.writeStream.outputMode("append")
         .partitionBy(*RAW_PARTITION_COLUMNS)
