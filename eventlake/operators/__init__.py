@@ -9,11 +9,13 @@ from eventlake.operators.catalog import (
 )
 from eventlake.operators.dedup import dedup_events, dedup_stream_first_arrival, first_per_key
 from eventlake.operators.ingest import (
+    decode_records,
     default_event_date,
     default_topic,
     derive_event_date,
     flatten_envelope,
     flatten_payload,
+    parse_event_json,
     parse_messages,
     records_to_raw,
 )
@@ -51,6 +53,7 @@ __all__ = [
     "create_event_table",
     "create_namespace",
     "create_silver_table",
+    "decode_records",
     "dedup_events",
     "dedup_stream_first_arrival",
     "default_event_date",
@@ -64,6 +67,7 @@ __all__ = [
     "flatten_payload",
     "list_namespaces",
     "merge_staged",
+    "parse_event_json",
     "parse_messages",
     "partition_by_topic_date",
     "publish_by_topic",

@@ -13,9 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.messages import decode_value, parse_event
+from eventlake.functions.messages import JSON_OPTIONS, decode_value
 from eventlake.functions.timestamps import text_date
-from eventlake.schema import PAYLOAD_FIELDS, RAW_COLUMNS
+from eventlake.schema import EVENT_SCHEMA, PAYLOAD_FIELDS, RAW_COLUMNS
 
 
 def flatten_envelope(records: DataFrame, event_col: str = "event", keep: Sequence[str] = ()) -> DataFrame:
@@ -56,9 +56,23 @@ def default_topic(events: DataFrame, name: str = "unknown") -> DataFrame:
     return events.withColumn("topic", F.lit(name))
 
 
+def decode_records(records: DataFrame, value_col: str = "value") -> DataFrame:
+    """Replace message bytes by their UTF-8 text, byte for byte."""
+    return records.withColumn(value_col, decode_value(value_col))
+
+
+def parse_event_json(records: DataFrame, value_col: str = "value", schema=EVENT_SCHEMA) -> DataFrame:
+    """Parse each message (bytes or text) against the event schema into an ``event`` struct.
+
+    Other columns are kept.  Bad input never drops a row: it only nulls the
+    fields it cannot fill.
+    """
+    return records.withColumn("event", F.from_json(decode_value(value_col), schema, JSON_OPTIONS))
+
+
 def parse_messages(records: DataFrame, value_col: str = "value") -> DataFrame:
     """Decode and parse each message into an ``event`` struct, keeping the other columns."""
-    return records.withColumn("event", parse_event(decode_value(value_col)))
+    return parse_event_json(records, value_col)
 
 
 def records_to_raw(

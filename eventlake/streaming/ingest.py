@@ -32,6 +32,7 @@ from eventlake.sources.topics import (
     start_from_offsets,
     subscribe_topic_pattern,
 )
+from eventlake.streaming.sinks import checkpoint_resume, trigger_stream
 
 ROWS_METRIC = "rows_written"
 # Tasks (and so files) per (topic, date) directory and micro-batch.
@@ -122,9 +123,8 @@ def start_ingest(
         rows.writeStream.outputMode("append")
         .partitionBy(*RAW_PARTITION_COLUMNS)
         .options(**file_options(max_records_per_file, compression))
-        .option("checkpointLocation", target.checkpoint)
     )
-    writer = writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
+    writer = trigger_stream(checkpoint_resume(writer, target.checkpoint), interval, drain)
     return writer.toTable(target.table)
 
 
