@@ -17,13 +17,17 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # An ISO 8601 date or date-time as events write it:
 # yyyy[-mm[-dd[(T| )hh:mm[:ss[.fraction]][Z|+hh:mm|-hh:mm]]]]
 ISO_EVENT_TIME = (
-    r"^(\d{4})(?:-(\d{2})(?:-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2})(?::(\d{2})(\.\d+)?)?(Z|[+-]\d{2}:\d{2})?)?)?)?$"
+    r"^\d{4}(?:-\d{2}(?:-\d{2}"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?)?)?$"
 )
+# The zone suffix of a date-time text.
+ZONE_SUFFIX = r"(?:Z|[+-]\d{2}:\d{2})$"
 
 # The calendar date that starts a timestamp text: yyyy-mm-dd, yyyy-mm or yyyy,
 # followed by the end of the text, a T or a space.
-LEADING_DATE = r"^(\d{4})(?:-(\d{2})(?:-(\d{2}))?)?(?:$|[T ])"
+LEADING_DATE = r"^\d{4}(?:-\d{2}(?:-\d{2})?)?(?=$|[T ])"
+
+_DATE_ONLY_MAX_LENGTH = len("yyyy-mm-dd")
 
 
 def _col(c: Column | str) -> Column:
@@ -35,24 +39,19 @@ def event_instant(text: Column | str) -> Column:
 
     Missing month/day default to 1, missing time to midnight and a missing zone
     to UTC.  Impossible values (2025-02-30, hour 24) and any other shape give
-    null instead of failing the query.
+    null instead of failing the query.  One regular expression checks the
+    shape; Spark's own cast reads the values, so the session time zone never
+    applies: zoned texts carry their offset, zoneless ones get ``Z``, and
+    dates become UTC midnight by arithmetic.
     """
     t = _col(text)
-    parts = F.split(F.regexp_replace(t, ISO_EVENT_TIME, "$1|$2|$3|$4|$5|$6|$7|$8"), r"\|")
-
-    def item(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i + 1))
-
-    def part(i: int, default: str) -> Column:
-        return F.coalesce(F.nullif(item(i), F.lit("")), F.lit(default))
-
-    zone = F.when(part(7, "Z") == "Z", F.lit("+00:00")).otherwise(item(7))
-    canonical = F.concat(
-        item(0), F.lit("-"), part(1, "01"), F.lit("-"), part(2, "01"),
-        F.lit("T"), part(3, "00"), F.lit(":"), part(4, "00"), F.lit(":"), part(5, "00"),
-        item(6), zone,
-    )
-    return F.when(t.rlike(ISO_EVENT_TIME), canonical.try_cast("timestamp"))
+    date_only = F.length(t) <= _DATE_ONLY_MAX_LENGTH
+    midnight = F.timestamp_seconds(F.unix_date(t.try_cast("date")).cast("bigint") * F.lit(86_400))
+    # Spark's cast needs seconds before a zone: "yyyy-mm-ddThh:mm" gains ":00".
+    has_seconds = F.substring(t, 17, 1) == F.lit(":")
+    full = F.when(has_seconds, t).otherwise(F.concat(F.substring(t, 1, 16), F.lit(":00"), F.substring(t, 17, 64)))
+    zoned = F.when(full.rlike(ZONE_SUFFIX), full).otherwise(F.concat(full, F.lit("Z")))
+    return F.when(t.rlike(ISO_EVENT_TIME), F.when(date_only, midnight).otherwise(zoned.try_cast("timestamp")))
 
 
 def text_date(text: Column | str) -> Column:
@@ -61,14 +60,8 @@ def text_date(text: Column | str) -> Column:
     ``2025-03-05T23:30:00-05:00`` gives 2025-03-05 (its UTC date is the 6th);
     ``2025-03`` gives 2025-03-01; impossible dates and other shapes give null.
     """
-    t = _col(text)
-    parts = F.split(F.regexp_extract(t, LEADING_DATE, 0), "[-T ]")
-
-    def part(i: int, default: str) -> Column:
-        return F.coalesce(F.nullif(F.try_element_at(parts, F.lit(i + 1)), F.lit("")), F.lit(default))
-
-    ymd = F.concat_ws("-", part(0, ""), part(1, "01"), part(2, "01"))
-    return F.when(t.rlike(LEADING_DATE), ymd.try_cast("date"))
+    head = F.regexp_extract(_col(text), LEADING_DATE, 0)
+    return F.when(F.length(head) > 0, head.try_cast("date"))
 
 
 def _micros(ts: Column | str) -> Column:
