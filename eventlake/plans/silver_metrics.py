@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from eventlake.functions.money import line_revenue, money_sum, money_sum_or_zero
 from eventlake.functions.timestamps import iso_week_monday, utc_date, utc_floor
 from eventlake.runtime import read_table
+from eventlake.schema import CATEGORIES
 
 
 def load_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -315,3 +316,26 @@ def new_vs_returning_users_daily(spark: SparkSession, tables_dir: str) -> DataFr
     flagged = pairs.withColumn("is_new", F.col("date") == first)
     per_day = flagged.groupBy("date").agg(F.count(F.lit(1)).alias("active"), _count_if(F.col("is_new")).alias("new_users"))
     return per_day.withColumn("returning", F.col("active") - F.col("new_users"))
+
+
+CATEGORY_SPELLING_REPORT_SQL = """
+SELECT category, lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS normalised,
+       lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g'))
+         IN ('electronics', 'clothing', 'books', 'toys', 'food', 'sports') AS listed,
+       count(*)::BIGINT AS events
+FROM silver_events GROUP BY category
+"""
+
+
+def category_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category spelling as sent, its normalised form, whether that form is a listed category, and its events.
+
+    Staging keeps categories as sent; this shows which spellings the
+    normalised reports merge and which values are not categories at all.
+    """
+    silver = load_silver(spark, tables_dir)
+    per_spelling = silver.groupBy("category").agg(F.count(F.lit(1)).alias("events"))
+    normalised = normalised_category()
+    return per_spelling.select(
+        "category", normalised.alias("normalised"), normalised.isin(*CATEGORIES).alias("listed"), "events"
+    )

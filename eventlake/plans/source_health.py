@@ -192,3 +192,31 @@ def arrival_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("bytes").cast("bigint").alias("bytes"),
         F.max("records").cast("bigint").alias("peak_minute_records"),
     )
+
+
+# Ranks of the lateness quantiles reported for choosing stream watermark delays.
+WATERMARK_QUANTILES = (0.5, 0.99, 0.999)
+
+
+def watermark_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observed lateness per subscribed topic, to choose stream watermark delays from data.
+
+    Lateness is the broker arrival minus the event instant, over records whose
+    event time parses.  The quantiles come from ``percentile_approx`` summaries
+    merged map-side (rank error at most 1/10,000 of a topic's records); the
+    maximum is exact.  A watermark delay at the 99.9% lateness drops about one
+    event in a thousand; at the maximum, none seen so far.
+    """
+    rows = _arrivals(spark, tables_dir).select(
+        "topic", ((F.unix_micros("arrival") - F.unix_micros("instant")) / F.lit(1_000_000)).alias("lateness")
+    )
+    q = F.percentile_approx("lateness", list(WATERMARK_QUANTILES), 10_000)
+    per_topic = rows.groupBy("topic").agg(F.count(F.lit(1)).alias("events"), q.alias("q"), F.max("lateness").alias("max_s"))
+    return per_topic.select(
+        "topic",
+        "events",
+        F.col("q").getItem(0).alias("p50_lateness_seconds"),
+        F.col("q").getItem(1).alias("p99_lateness_seconds"),
+        F.col("q").getItem(2).alias("p999_lateness_seconds"),
+        F.col("max_s").alias("max_lateness_seconds"),
+    )

@@ -33,6 +33,7 @@ CASES = [
     (source_health.messages_per_topic, source_health.MESSAGES_PER_TOPIC_SQL),
     (source_health.partition_offset_summary, source_health.PARTITION_OFFSET_SUMMARY_SQL),
     (raw_quality.daily_topic_revenue, raw_quality.DAILY_TOPIC_REVENUE_SQL),
+    (silver_metrics.category_spelling_report, silver_metrics.CATEGORY_SPELLING_REPORT_SQL),
 ]
 
 
