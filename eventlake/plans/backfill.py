@@ -9,7 +9,6 @@ same streaming ingest as live traffic, into its own table and checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.functions.timestamps import format_event_time
 from eventlake.operators.produce import (
@@ -77,11 +76,3 @@ def replay_backfill_through_ingest(spark: SparkSession, tables_dir: str) -> Data
     )
     run_to_end(start_ingest(spark, store, target, drain=True))
     return spark.table(target.table)
-
-
-def envelope_round_trip(envelopes: DataFrame) -> DataFrame:
-    """Encode envelopes and parse them back with the ingest parser (for checking the wire format)."""
-    from eventlake.functions.messages import parse_event
-
-    encoded = encode_event_json(envelopes)
-    return encoded.select("event_id", parse_event(F.col("json")).alias("e"))

@@ -11,7 +11,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from eventlake.operators.catalog import create_event_table
 from eventlake.operators.ingest import records_to_raw
@@ -76,13 +75,3 @@ def land_text_messages(
     raw = records_to_raw(read_text_messages(spark, text_path), today=today)
     append_table(raw, table)
     return spark.table(table)
-
-
-def distinct_record_positions(records: DataFrame) -> DataFrame:
-    """Distinct (topic, partition, offset) records."""
-    return records.dropDuplicates(["topic", "partition", "offset"])
-
-
-def records_with_value(records: DataFrame) -> DataFrame:
-    """Records whose value is neither null nor empty."""
-    return records.filter(F.col("value").isNotNull() & (F.octet_length("value") > 0))
