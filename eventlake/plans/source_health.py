@@ -8,14 +8,20 @@ front of it that the Parquet scan can use to skip row groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.functions.messages import decode_value, message_fault, parse_event
 from eventlake.functions.timestamps import event_instant, text_date, utc_date, utc_floor, whole_seconds
 from eventlake.runtime import read_table
 from eventlake.schema import PAYLOAD_FIELDS, SUBSCRIBE_PATTERN
-from eventlake.sources.topics import distinct_records, start_from_offsets, subscribe_topic_pattern, topic_matches
+from eventlake.sources.topics import (
+    RECORD_KEY,
+    distinct_records,
+    start_from_offsets,
+    subscribe_topic_pattern,
+    topic_matches,
+)
 
 RECORDS_TABLE = "topic_records"
 
@@ -30,6 +36,17 @@ def subscribed_records(spark: SparkSession, tables_dir: str, pattern: str = SUBS
     return distinct_records(subscribe_topic_pattern(load_records(spark, tables_dir), pattern))
 
 
+def subscribed_positions(spark: SparkSession, tables_dir: str, *columns: Column) -> DataFrame:
+    """Subscribed (topic, partition, offset) positions, once each, carrying only ``columns``.
+
+    Copies at one position are identical, so the columns are derived before the
+    deduplication and the shuffle moves only what the report needs, not the
+    message bytes.
+    """
+    records = subscribe_topic_pattern(load_records(spark, tables_dir))
+    return records.select(*RECORD_KEY, *columns).dropDuplicates(list(RECORD_KEY))
+
+
 SUBSCRIBE_ITEM_TOPICS_SQL = """
 SELECT topic, regexp_full_match(topic, 'item_.*') AS subscribed, count(DISTINCT (partition, "offset"))::BIGINT AS records
 FROM topic_records GROUP BY topic
@@ -55,10 +72,10 @@ FROM d GROUP BY topic
 
 def messages_per_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages, tombstones and arrival range of each subscribed topic."""
-    records = subscribed_records(spark, tables_dir)
+    records = subscribed_positions(spark, tables_dir, F.col("value").isNull().alias("tombstone"), F.col("timestamp"))
     return records.groupBy("topic").agg(
         F.count(F.lit(1)).alias("messages"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("tombstones"),
+        F.count(F.when(F.col("tombstone"), 1)).alias("tombstones"),
         F.min("timestamp").alias("first_arrival"),
         F.max("timestamp").alias("last_arrival"),
     )
@@ -83,8 +100,8 @@ def parse_event_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def derive_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each subscribed message's landing date (from its text) beside the UTC date of its instant."""
-    records = subscribed_records(spark, tables_dir)
-    parsed = records.select("topic", "partition", "offset", parse_event(decode_value("value")).getField("timestamp").alias("timestamp"))
+    text = parse_event(decode_value("value")).getField("timestamp").alias("timestamp")
+    parsed = subscribed_positions(spark, tables_dir, text)
     return parsed.select(
         "topic", "partition", "offset", "timestamp",
         text_date("timestamp").alias("date"),
@@ -94,7 +111,7 @@ def derive_event_date(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def apply_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The subscribed records a first start from saved floors reads, with their arrival time."""
-    records = subscribed_records(spark, tables_dir).select("topic", "partition", "offset", "timestamp")
+    records = subscribed_positions(spark, tables_dir, F.col("timestamp"))
     floors = read_table(spark, tables_dir, "start_offsets")
     taken = start_from_offsets(records, floors)
     return taken.select("topic", "partition", "offset", F.col("timestamp").alias("arrival"))
@@ -102,19 +119,16 @@ def apply_start_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def capture_corrupt_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Original text and broker position of every subscribed message that does not parse cleanly."""
-    records = subscribed_records(spark, tables_dir)
-    classified = records.select(
-        "topic", "partition", "offset", message_fault("value").alias("kind"), decode_value("value").alias("raw_text")
-    )
-    return classified.filter(F.col("kind").isNotNull())
+    records = subscribe_topic_pattern(load_records(spark, tables_dir))
+    faulty = records.select(*RECORD_KEY, message_fault("value").alias("kind"), "value").filter(F.col("kind").isNotNull())
+    # Only faulty records (a small share) are deduplicated with their text.
+    return faulty.dropDuplicates(list(RECORD_KEY)).select(*RECORD_KEY, "kind", decode_value("value").alias("raw_text"))
 
 
 def _arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    records = subscribed_records(spark, tables_dir)
     text = parse_event(decode_value("value")).getField("timestamp")
-    return records.select("topic", F.col("timestamp").alias("arrival"), event_instant(text).alias("instant")).filter(
-        F.col("instant").isNotNull()
-    )
+    records = subscribed_positions(spark, tables_dir, F.col("timestamp").alias("arrival"), event_instant(text).alias("instant"))
+    return records.filter(F.col("instant").isNotNull()).select("topic", "arrival", "instant")
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str, late_after_seconds: int = 3600) -> DataFrame:
@@ -182,10 +196,12 @@ def partition_offset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def arrival_rate_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records and bytes arriving per subscribed topic and UTC hour, with the busiest minute's count."""
-    records = subscribed_records(spark, tables_dir)
-    per_minute = records.groupBy("topic", utc_floor("timestamp", 60).alias("minute")).agg(
+    records = subscribed_positions(
+        spark, tables_dir, utc_floor("timestamp", 60).alias("minute"), F.coalesce(F.octet_length("value"), F.lit(0)).alias("size")
+    )
+    per_minute = records.groupBy("topic", "minute").agg(
         F.count(F.lit(1)).alias("records"),
-        F.coalesce(F.sum(F.octet_length("value")), F.lit(0)).alias("bytes"),
+        F.sum("size").alias("bytes"),
     )
     return per_minute.groupBy("topic", utc_floor("minute", 3600).alias("hour")).agg(
         F.sum("records").cast("bigint").alias("records"),
