@@ -8,6 +8,7 @@ from eventlake.sources.topics import (
     distinct_records_stream,
     kafka_stream_options,
     offset_floors,
+    read_kafka_stream,
     read_topic_records,
     read_topic_stream,
     start_from_offsets,
@@ -21,6 +22,7 @@ __all__ = [
     "distinct_records_stream",
     "kafka_stream_options",
     "offset_floors",
+    "read_kafka_stream",
     "read_table",
     "read_text_message_stream",
     "read_text_messages",

@@ -50,13 +50,33 @@ def read_topic_stream(
     return reader.parquet(path)
 
 
-def kafka_stream_options(bootstrap_servers: str, pattern: str = SUBSCRIBE_PATTERN, starting: str = "latest") -> dict:
-    """Options for ``spark.readStream.format("kafka")`` that subscribe the way this package does."""
-    return {
+def kafka_stream_options(
+    bootstrap_servers: str,
+    pattern: str = SUBSCRIBE_PATTERN,
+    starting: str = "latest",
+    max_offsets_per_trigger: int | None = None,
+) -> dict[str, str]:
+    """Options for ``spark.readStream.format("kafka")`` that subscribe the way this package does.
+
+    ``starting`` (``latest`` or ``earliest``) applies to the first start only,
+    after which the checkpoint decides.  ``max_offsets_per_trigger``
+    bounds the records of one micro-batch, so a backlog is drained in
+    batches of a known size.
+    """
+    options = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribePattern": pattern,
         "startingOffsets": starting,
+        "failOnDataLoss": "true",
     }
+    if max_offsets_per_trigger:
+        options["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    return options
+
+
+def read_kafka_stream(spark: SparkSession, options: dict[str, str]) -> DataFrame:
+    """Subscribe to a Kafka broker; the records have the same columns as the offline log."""
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def _literal_prefix(pattern: str) -> str | None:

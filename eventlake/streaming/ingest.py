@@ -28,6 +28,8 @@ from eventlake.operators.sinks import DEFAULT_COMPRESSION, DEFAULT_MAX_RECORDS_P
 from eventlake.schema import RAW_PARTITION_COLUMNS, SUBSCRIBE_PATTERN
 from eventlake.sources.topics import (
     distinct_records_stream,
+    kafka_stream_options,
+    read_kafka_stream,
     read_topic_stream,
     start_from_offsets,
     subscribe_topic_pattern,
@@ -76,7 +78,7 @@ def raw_event_stream(
     records: DataFrame,
     floors: DataFrame | None = None,
     pattern: str = SUBSCRIBE_PATTERN,
-    dedup_delay: str = "1 hour",
+    dedup_delay: str | None = "1 hour",
     write_spread: int | None = DEFAULT_WRITE_SPREAD,
 ) -> DataFrame:
     """Raw event rows from a stream of topic records (subscribe, dedup positions, floors, parse).
@@ -84,9 +86,13 @@ def raw_event_stream(
     With ``write_spread`` the rows are clustered by (topic, date) and a hash
     of their broker position before the sink: each directory then receives at
     most ``write_spread`` files per batch instead of one per task, and a hot
-    topic-day is still written by ``write_spread`` tasks.
+    topic-day is still written by ``write_spread`` tasks.  ``dedup_delay=None``
+    skips the position deduplication, for sources (like Kafka) that never
+    deliver one position twice within a query.
     """
-    taken = distinct_records_stream(subscribe_topic_pattern(records, pattern), dedup_delay)
+    taken = subscribe_topic_pattern(records, pattern)
+    if dedup_delay:
+        taken = distinct_records_stream(taken, dedup_delay)
     taken = start_from_offsets(taken, floors)
     if not write_spread:
         return records_to_raw(taken)
@@ -128,6 +134,39 @@ def start_ingest(
     return writer.toTable(target.table)
 
 
+def start_kafka_ingest(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    target: IngestTarget,
+    start_offsets: DataFrame | None = None,
+    interval: str = "10 seconds",
+    max_offsets_per_trigger: int | None = None,
+    max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
+    compression: str = DEFAULT_COMPRESSION,
+    write_spread: int | None = DEFAULT_WRITE_SPREAD,
+) -> StreamingQuery:
+    """The same ingest from a Kafka broker.
+
+    With saved floors the first start reads from the earliest offset and the
+    floors filter what it lands (Kafka's per-partition starting offsets would
+    have to name every partition of every matching topic); without floors it
+    starts at the latest offset.  Kafka delivers each offset once per query,
+    so positions are not deduplicated.
+    """
+    create_event_table(spark, target.table, target.location)
+    floors = saved_floors(spark, target.checkpoint, start_offsets) if start_offsets is not None else None
+    starting = "earliest" if floors is not None else "latest"
+    options = kafka_stream_options(bootstrap_servers, starting=starting, max_offsets_per_trigger=max_offsets_per_trigger)
+    records = read_kafka_stream(spark, options)
+    rows = count_batch_rows(raw_event_stream(records, floors, SUBSCRIBE_PATTERN, None, write_spread))
+    writer = (
+        rows.writeStream.outputMode("append")
+        .partitionBy(*RAW_PARTITION_COLUMNS)
+        .options(**file_options(max_records_per_file, compression))
+    )
+    return trigger_stream(checkpoint_resume(writer, target.checkpoint), interval).toTable(target.table)
+
+
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
     """Wait for a draining query to finish; re-raise its failure if it failed."""
     query.awaitTermination()

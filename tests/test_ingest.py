@@ -116,3 +116,12 @@ def test_untagged_messages_land_as_unknown(spark, tmp_path):
     out = ingest_jobs.land_text_messages(spark, str(lines), f"raw.untagged_{os.getpid()}", str(tmp_path / "raw"))
     rows = sorted(out.select("event_id", "topic", F.col("date").cast("string")).collect(), key=str)
     assert [tuple(r) for r in rows] == [("a", "unknown", "2025-03-05"), (None, "unknown", None)]
+
+
+def test_kafka_options():
+    from eventlake.sources.topics import kafka_stream_options
+
+    options = kafka_stream_options("broker:9092", starting="earliest", max_offsets_per_trigger=2000)
+    assert options["subscribePattern"] == "item_.*"
+    assert options["startingOffsets"] == "earliest"
+    assert options["maxOffsetsPerTrigger"] == "2000"
