@@ -20,6 +20,7 @@ from eventlake.streaming.stateful import (
     landed_stream,
     late_arrivals_by_hour,
     latest_per_key,
+    compact_changelog,
     start_changelog,
     topic_day_counts,
 )
@@ -93,3 +94,23 @@ def test_winners_give_batch_sessions(spark, tmp_path):
     cols = ["event_id", "event_type", "event_ts", "user_id", "item_id", "category", "price", "quantity", "rating", "reason", "date"]
     assert _rows(winners.select(*cols)) == _rows(staged.select(*cols))
     assert _rows(sessionize(winners)) == _rows(sessionize(staged))
+
+
+def test_compacted_changelog_reads_the_same(spark, tmp_path):
+    records = read_table(spark, data_dir("odd"), "topic_records")
+    store = str(tmp_path / "store")
+    cutoff = F.lit("2025-03-16 00:00:00+00:00").cast("timestamp")
+    records.filter(F.col("timestamp") < cutoff).coalesce(1).write.parquet(store, mode="append")
+    path, cp = str(tmp_path / "log"), str(tmp_path / "cp")
+
+    def run():
+        stream = read_topic_stream(spark, store, max_files_per_trigger=1)
+        run_to_end(start_changelog(topic_day_counts(landed_stream(stream)), path, cp))
+
+    run()
+    assert compact_changelog(spark, path, ["topic", "date"]) is not None
+    records.filter(F.col("timestamp") >= cutoff).coalesce(1).write.parquet(store, mode="append")
+    run()
+    got = latest_per_key(spark, path, ["topic", "date"]).select("topic", "date", "rows")
+    expected = _batch_landed(records).groupBy("topic", "date").agg(F.count(F.lit(1)).alias("rows"))
+    assert _rows(got) == _rows(expected)
