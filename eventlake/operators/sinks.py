@@ -52,11 +52,13 @@ def append_table(
 ) -> None:
     """Append rows to a catalog table, creating it on first write.
 
-    For a bounded backfill the rows are first rebalanced (an AQE hint that
-    splits large partitions and merges small ones) so that a few hot
-    (topic, date) keys do not become a handful of huge write tasks.
+    The rows are first rebalanced by the partition columns (an adaptive
+    execution hint that clusters each directory's rows, splits hot directories
+    over several tasks and merges small ones), so a directory gets a few
+    well-sized files instead of one per task.
     """
-    writer = df.hint("rebalance").write.mode("append").format(fmt).options(**file_options(max_records_per_file, compression))
+    rows = df.hint("rebalance", *partition_by) if partition_by else df.hint("rebalance")
+    writer = rows.write.mode("append").format(fmt).options(**file_options(max_records_per_file, compression))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.saveAsTable(table)
@@ -67,7 +69,8 @@ def write_partitioned_table(
 ) -> None:
     """Write a result as an external catalog table at ``location``, replacing its content."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by)
+        .write.mode("overwrite")
         .format(fmt)
         .partitionBy(*partition_by)
         .option("path", location)
@@ -89,7 +92,8 @@ def replace_date_partitions(spark: SparkSession, df: DataFrame, table: str, date
     dates = sorted({str(d) for d in dates})
     target = spark.table(table)
     seen = Observation(f"dates_written_{uuid.uuid4().hex[:8]}")
-    rows = df.select(*target.columns).observe(seen, F.collect_set(F.col("date").cast("string")).alias("dates"))
+    clustered = df.select(*target.columns).hint("rebalance", "date")
+    rows = clustered.observe(seen, F.collect_set(F.col("date").cast("string")).alias("dates"))
     # insertInto takes the overwrite mode from the session, not from writer options.
     with session_conf(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         rows.write.insertInto(table, overwrite=True)
