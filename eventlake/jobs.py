@@ -1,4 +1,4 @@
-"""Command-line entry points for scheduled runs (``spark-submit -m eventlake.jobs ...``).
+"""Command-line entry points for scheduled runs (``spark-submit eventlake/jobs.py ...``).
 
 * ``ingest``: start the streaming ingest from a topic log folder or a Kafka broker;
 * ``stage``: stage the days before a run date (yesterday by default) into silver;
