@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.timestamps import MICROS_PER_DAY
+from eventlake.functions.timestamps import MICROS_PER_DAY, iso_week_monday, utc_date
 from eventlake.plans.silver_metrics import load_silver
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -203,3 +203,35 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> Dat
 def user_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """Each user's staged events split into sessions broken by more than 30 minutes of inactivity."""
     return sessionize(load_silver(spark, tables_dir), gap_seconds)
+
+
+WEEKLY_RETENTION_COHORTS_SQL = """
+WITH w AS (
+  SELECT DISTINCT user_id, date_trunc('week', (event_ts AT TIME ZONE 'UTC')::DATE)::DATE AS week FROM silver_events),
+c AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w)
+SELECT cohort_week, (date_diff('day', cohort_week, week) // 7)::INTEGER AS weeks_after,
+       count(*)::BIGINT AS active_users,
+       (count(*)::DOUBLE / max(count(*)) FILTER (WHERE week = cohort_week) OVER (PARTITION BY cohort_week)) AS retention
+FROM c GROUP BY cohort_week, week
+"""
+
+
+def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users grouped by the ISO week of their first event (UTC), and how many are active each later week.
+
+    ``weeks_after`` counts from the cohort week (0 is the cohort itself);
+    ``retention`` is the share of the cohort active that week.  Each user
+    contributes one row per active week, so the window that finds the first
+    week holds at most one row per week of history for any user.
+    """
+    weeks = load_silver(spark, tables_dir).select("user_id", iso_week_monday(utc_date("event_ts")).alias("week")).distinct()
+    cohort = F.min("week").over(Window.partitionBy("user_id"))
+    per_user = weeks.withColumn("cohort_week", cohort)
+    counts = per_user.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active_users"))
+    size = F.max(F.when(F.col("week") == F.col("cohort_week"), F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return counts.select(
+        "cohort_week",
+        (F.datediff("week", "cohort_week") / 7).cast("int").alias("weeks_after"),
+        "active_users",
+        (F.col("active_users") / size).cast("double").alias("retention"),
+    )

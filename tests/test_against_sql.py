@@ -34,6 +34,7 @@ CASES = [
     (source_health.partition_offset_summary, source_health.PARTITION_OFFSET_SUMMARY_SQL),
     (raw_quality.daily_topic_revenue, raw_quality.DAILY_TOPIC_REVENUE_SQL),
     (silver_metrics.category_spelling_report, silver_metrics.CATEGORY_SPELLING_REPORT_SQL),
+    (behaviour.weekly_retention_cohorts, behaviour.WEEKLY_RETENTION_COHORTS_SQL),
 ]
 
 
