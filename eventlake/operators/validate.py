@@ -1,4 +1,4 @@
-"""Validation of landed events against the documented event contract.
+"""Validation of landed events against the documented event format.
 
 Rules are checked in a fixed order and the first failing one names the reject.
 A null always fails the rule that looks at it.  The whole check is one ordered

@@ -29,7 +29,7 @@ def load_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every landed row with the first contract rule it breaks (null when it passes)."""
+    """Every landed row with the first validation rule it breaks (null when it passes)."""
     checked = with_reject_reason(load_raw(spark, tables_dir))
     return checked.select("event_id", "event_type", "timestamp", "topic", "date", "reject_reason")
 

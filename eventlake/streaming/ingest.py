@@ -9,8 +9,8 @@ in its ``_spark_metadata`` log together with the checkpoint, so a batch that is
 replayed after a crash is not appended twice, and readers only see committed
 files.  Rows are clustered by topic, date and a salt before the write, so a
 directory gets a few files per batch rather than one per task; the file cap
-bounds file size.  The row count of each batch is taken
-with ``observe`` during the write, so every batch reads its source once.
+bounds file size.  The row count of each batch is taken with ``observe``
+during the write, so every batch reads its source once.
 """
 
 from __future__ import annotations
