@@ -18,6 +18,8 @@ from eventlake.plans.silver_metrics import load_silver
 
 SESSION_GAP_SECONDS = 30 * 60
 SAVE_WINDOW_SECONDS = 24 * 3600
+# Width of the time buckets that split one user's event window across tasks.
+SESSION_BUCKET_SECONDS = 3600
 
 
 def _flag(event_type: str) -> Column:
@@ -108,9 +110,15 @@ FROM silver_events s WHERE s.event_type = 'item_saved' GROUP BY s.date
 """
 
 
-def _utc_day_number(ts: str) -> Column:
+def _time_bucket(ts: str, seconds: int) -> Column:
+    """Number of the ``seconds``-wide UTC time bucket an instant falls in."""
     us = F.unix_micros(F.col(ts))
-    return ((us - F.pmod(us, F.lit(MICROS_PER_DAY))) / F.lit(MICROS_PER_DAY)).cast("bigint")
+    width = F.lit(seconds * 1_000_000)
+    return ((us - F.pmod(us, width)) / width).cast("bigint")
+
+
+def _utc_day_number(ts: str) -> Column:
+    return _time_bucket(ts, MICROS_PER_DAY // 1_000_000)
 
 
 def cart_abandonment(spark: SparkSession, tables_dir: str, window_seconds: int = SAVE_WINDOW_SECONDS) -> DataFrame:
@@ -164,33 +172,36 @@ FROM s GROUP BY user_id, session_index
 """
 
 
-def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket_seconds: int = SESSION_BUCKET_SECONDS) -> DataFrame:
     """Split each user's events (user_id, event_ts, event_type) into sessions broken by idle gaps.
 
     A session starts at a user's first event and at every event more than
     ``gap_seconds`` after the previous one.  The time-ordered window is keyed
-    by (user, UTC day); the previous event of a day's first row and the number
-    of sessions begun on earlier days come from per-(user, day) summaries,
-    which hold one row per active day.
+    by (user, time bucket of ``bucket_seconds``); the previous event of a
+    bucket's first row and the number of sessions begun in earlier buckets come
+    from per-(user, bucket) summaries, one row per active bucket.  So even a
+    user with a large share of all events is spread over many tasks, and the
+    result does not depend on the bucket width.
     """
-    ev = events.select("user_id", "event_ts", "event_type").withColumn("day", _utc_day_number("event_ts"))
-    per_day = ev.groupBy("user_id", "day").agg(F.max("event_ts").alias("day_last"))
-    by_user_day = Window.partitionBy("user_id").orderBy("day")
-    per_day = per_day.withColumn("prev_day_last", F.lag("day_last").over(by_user_day)).drop("day_last")
-
-    in_day = Window.partitionBy("user_id", "day").orderBy("event_ts")
-    ev = ev.join(per_day, ["user_id", "day"])
-    prev = F.coalesce(F.lag("event_ts").over(in_day), F.col("prev_day_last"))
+    ev = events.select("user_id", "event_ts", "event_type").withColumn("bucket", _time_bucket("event_ts", bucket_seconds))
+    per_bucket = ev.groupBy("user_id", "bucket").agg(F.max("event_ts").alias("bucket_last"))
+    by_user = Window.partitionBy("user_id").orderBy("bucket")
+    per_bucket = per_bucket.withColumn("prev_bucket_last", F.lag("bucket_last").over(by_user)).drop("bucket_last")
+
+    in_bucket = Window.partitionBy("user_id", "bucket").orderBy("event_ts")
+    ev = ev.join(per_bucket, ["user_id", "bucket"])
+    prev = F.coalesce(F.lag("event_ts").over(in_bucket), F.col("prev_bucket_last"))
     gap_us = F.unix_micros("event_ts") - F.unix_micros(prev)
     starts = F.when(prev.isNull() | (gap_us > gap_seconds * 1_000_000), 1).otherwise(0)
-    ev = ev.withColumn("starts", starts).drop("prev_day_last")
-    running = F.sum("starts").over(in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ev = ev.withColumn("in_day_index", running)
-
-    day_starts = ev.groupBy("user_id", "day").agg(F.sum("starts").alias("n"))
-    before = F.coalesce(F.sum("n").over(by_user_day.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    day_starts = day_starts.withColumn("before", before).drop("n")
-    ev = ev.join(day_starts, ["user_id", "day"]).withColumn("session_index", (F.col("before") + F.col("in_day_index")).cast("int"))
+    ev = ev.withColumn("starts", starts).drop("prev_bucket_last")
+    running = F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ev = ev.withColumn("in_bucket_index", running)
+
+    bucket_starts = ev.groupBy("user_id", "bucket").agg(F.sum("starts").alias("n"))
+    before = F.coalesce(F.sum("n").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    bucket_starts = bucket_starts.withColumn("before", before).drop("n")
+    ev = ev.join(bucket_starts, ["user_id", "bucket"])
+    ev = ev.withColumn("session_index", (F.col("before") + F.col("in_bucket_index")).cast("int"))
 
     return ev.groupBy("user_id", "session_index").agg(
         F.min("event_ts").alias("session_start"),

@@ -146,3 +146,13 @@ def test_daily_topic_revenue_counts_every_row(spark, folder):
     path = data_dir(folder)
     out = raw_quality.daily_topic_revenue(spark, path)
     assert out.agg(F.sum("events")).first()[0] == raw_quality.load_raw(spark, path).count()
+
+
+@pytest.mark.parametrize("bucket_seconds", [60, 3600, 86_400])
+def test_sessions_do_not_depend_on_bucket_width(spark, bucket_seconds):
+    from eventlake.plans.behaviour import sessionize
+    from eventlake.plans.silver_metrics import load_silver
+
+    silver = load_silver(spark, data_dir("odd"))
+    expected = sorted(map(tuple, sessionize(silver, bucket_seconds=10**9).collect()))
+    assert sorted(map(tuple, sessionize(silver, bucket_seconds=bucket_seconds).collect())) == expected
