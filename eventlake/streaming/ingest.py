@@ -34,12 +34,11 @@ from eventlake.sources.topics import (
     start_from_offsets,
     subscribe_topic_pattern,
 )
-from eventlake.streaming.sinks import checkpoint_resume, trigger_stream
+from eventlake.streaming.sinks import checkpoint_resume, cluster_for_write, trigger_stream
 
 ROWS_METRIC = "rows_written"
 # Tasks (and so files) per (topic, date) directory and micro-batch.
 DEFAULT_WRITE_SPREAD = 4
-_SALT = "_write_salt"
 FLOOR_SCHEMA = "topic string, partition int, offset bigint"
 
 
@@ -96,9 +95,8 @@ def raw_event_stream(
     taken = start_from_offsets(taken, floors)
     if not write_spread:
         return records_to_raw(taken)
-    salted = taken.withColumn(_SALT, F.pmod(F.xxhash64("partition", "offset"), F.lit(write_spread)))
-    raw = records_to_raw(salted, keep=(_SALT,))
-    return raw.repartition(*RAW_PARTITION_COLUMNS, _SALT).drop(_SALT)
+    raw = records_to_raw(taken, keep=("partition", "offset"))
+    return cluster_for_write(raw, RAW_PARTITION_COLUMNS, write_spread, ["partition", "offset"]).drop("partition", "offset")
 
 
 def start_ingest(

@@ -1,11 +1,12 @@
-"""Generic streaming sink helpers: batch callbacks, empty-batch skipping, triggers, checkpoints."""
+"""Generic streaming sink helpers: batch callbacks, empty-batch skipping, triggers, checkpoints, file sinks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -37,3 +38,32 @@ def checkpoint_resume(writer: DataStreamWriter, checkpoint: str) -> DataStreamWr
 def trigger_stream(writer: DataStreamWriter, interval: str = "10 seconds", drain: bool = False) -> DataStreamWriter:
     """Run a batch every ``interval``, or, with ``drain``, everything available now and then stop."""
     return writer.trigger(availableNow=True) if drain else writer.trigger(processingTime=interval)
+
+
+SALT_COLUMN = "_write_salt"
+
+
+def cluster_for_write(df: DataFrame, keys: Sequence[str], spread: int, salt_columns: Sequence[str]) -> DataFrame:
+    """Cluster rows by partition ``keys`` and a salt of ``spread`` values before a file sink.
+
+    Streaming micro-batches get no adaptive rebalancing, so without this every
+    task writes one file into every directory it holds rows for.  With it each
+    directory receives at most ``spread`` files per batch, and a hot directory
+    is still written by ``spread`` tasks (the salt hashes ``salt_columns``).
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(spread))
+    return df.withColumn(SALT_COLUMN, salt).repartition(*[F.col(k) for k in keys], F.col(SALT_COLUMN)).drop(SALT_COLUMN)
+
+
+def start_file_sink(
+    df: DataFrame,
+    path: str,
+    checkpoint: str,
+    partition_by: Sequence[str],
+    drain: bool = False,
+    interval: str = "10 seconds",
+    fmt: str = "parquet",
+) -> StreamingQuery:
+    """Append a stream to files at ``path`` with Spark's exactly-once file sink."""
+    writer = df.writeStream.outputMode("append").format(fmt).partitionBy(*partition_by)
+    return trigger_stream(checkpoint_resume(writer, checkpoint), interval, drain).start(path)
