@@ -23,6 +23,7 @@ from eventlake.operators.produce import (
     build_envelope,
     encode_event_json,
     publish_by_topic,
+    publish_to_kafka,
     shape_payload,
     to_topic_messages,
 )
@@ -71,6 +72,7 @@ __all__ = [
     "parse_messages",
     "partition_by_topic_date",
     "publish_by_topic",
+    "publish_to_kafka",
     "records_to_raw",
     "reject_reason",
     "replace_date_partitions",

@@ -94,6 +94,15 @@ def kafka_sink_options(bootstrap_servers: str) -> dict[str, str]:
     return {"kafka.bootstrap.servers": bootstrap_servers}
 
 
+def publish_to_kafka(messages: DataFrame, bootstrap_servers: str) -> None:
+    """Send messages to a Kafka broker; each goes to the topic in its ``topic`` column.
+
+    Delivery failures fail the write job, so a publish never ends as a silent
+    partial write.
+    """
+    messages.write.format("kafka").options(**kafka_sink_options(bootstrap_servers)).save()
+
+
 def publish_by_topic(messages: DataFrame, store_path: str) -> None:
     """Append messages to an offline topic store: Kafka-shaped Parquet records.
 
