@@ -125,3 +125,20 @@ def test_kafka_options():
     assert options["subscribePattern"] == "item_.*"
     assert options["startingOffsets"] == "earliest"
     assert options["maxOffsetsPerTrigger"] == "2000"
+
+
+def test_crash_between_write_and_commit_lands_rows_once(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    store = str(tmp_path / "store")
+    read_table(spark, folder, "topic_records").coalesce(1).write.parquet(store)
+    target = _target(tmp_path, "crash")
+    run_to_end(start_ingest(spark, store, target, drain=True))
+    landed = _rows(spark.table(target.table))
+    # Simulate a crash after the batch's files were written but before the
+    # query recorded the batch as committed: drop the commit entries this test's
+    # own checkpoint holds, then restart on it.
+    commits = tmp_path / "cp" / "commits"
+    for entry in list(commits.iterdir()):
+        entry.unlink()
+    run_to_end(start_ingest(spark, store, target, drain=True))
+    assert _rows(spark.table(target.table)) == landed
