@@ -114,3 +114,14 @@ def test_compacted_changelog_reads_the_same(spark, tmp_path):
     got = latest_per_key(spark, path, ["topic", "date"]).select("topic", "date", "rows")
     expected = _batch_landed(records).groupBy("topic", "date").agg(F.count(F.lit(1)).alias("rows"))
     assert _rows(got) == _rows(expected)
+
+
+def test_automatic_snapshots_keep_results(spark, tmp_path):
+    store, records = _store(spark, tmp_path, parts=5)
+    stream = read_topic_stream(spark, store, max_files_per_trigger=1)
+    path, cp = str(tmp_path / "auto-log"), str(tmp_path / "auto-cp")
+    keys = ["topic", "date"]
+    run_to_end(start_changelog(topic_day_counts(landed_stream(stream)), path, cp, keys=keys, compact_every=2))
+    assert spark.read.parquet(path + ".snapshots").select("upto").distinct().count() >= 1
+    expected = _batch_landed(records).groupBy("topic", "date").agg(F.count(F.lit(1)).alias("rows"))
+    assert _rows(latest_per_key(spark, path, keys).select("topic", "date", "rows")) == _rows(expected)
