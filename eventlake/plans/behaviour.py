@@ -246,3 +246,37 @@ def weekly_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
         "active_users",
         (F.col("active_users") / size).cast("double").alias("retention"),
     )
+
+
+TIME_TO_FIRST_ORDER_SQL = """
+WITH f AS (
+  SELECT user_id, min(event_ts) AS first_seen,
+         min(event_ts) FILTER (WHERE event_type = 'item_ordered') AS first_order
+  FROM silver_events GROUP BY user_id)
+SELECT f.user_id, first_seen, first_order,
+       ((epoch_us(first_order) - epoch_us(first_seen)) // 1000000)::BIGINT AS seconds_to_first_order,
+       count(*) FILTER (WHERE first_order IS NULL OR s.event_ts < first_order)::BIGINT AS events_before
+FROM f JOIN silver_events s USING (user_id) GROUP BY f.user_id, first_seen, first_order
+"""
+
+
+def time_to_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: first event, first order, whole seconds between them and events before the first order.
+
+    Users who never ordered have null first order and seconds, and all their
+    events count as before.  Two per-user partial aggregates joined on the
+    user (one row per user on one side, so adaptive execution can split a
+    hot user's rows); no window holds a user's events.
+    """
+    silver = load_silver(spark, tables_dir)
+    firsts = silver.groupBy("user_id").agg(
+        F.min("event_ts").alias("first_seen"),
+        F.min(F.when(F.col("event_type") == "item_ordered", F.col("event_ts"))).alias("first_order"),
+    )
+    before = silver.join(firsts.select("user_id", "first_order"), "user_id").groupBy("user_id").agg(
+        F.count(F.when(F.col("first_order").isNull() | (F.col("event_ts") < F.col("first_order")), 1)).alias("events_before")
+    )
+    seconds = F.floor((F.unix_micros("first_order") - F.unix_micros("first_seen")) / F.lit(1_000_000)).cast("bigint")
+    return firsts.join(before, "user_id").select(
+        "user_id", "first_seen", "first_order", seconds.alias("seconds_to_first_order"), "events_before"
+    )

@@ -35,6 +35,7 @@ CASES = [
     (raw_quality.daily_topic_revenue, raw_quality.DAILY_TOPIC_REVENUE_SQL),
     (silver_metrics.category_spelling_report, silver_metrics.CATEGORY_SPELLING_REPORT_SQL),
     (behaviour.weekly_retention_cohorts, behaviour.WEEKLY_RETENTION_COHORTS_SQL),
+    (behaviour.time_to_first_order, behaviour.TIME_TO_FIRST_ORDER_SQL),
 ]
 
 
