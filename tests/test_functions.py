@@ -18,7 +18,7 @@ from eventlake.functions import (
     utc_floor,
 )
 
-# (input text, expected (event_id, event_type, timestamp), expected payload or None)
+# Made-up messages for the test: (input text, expected (event_id, event_type, timestamp), expected payload or None)
 JSON_CASES = [
     (None, (None, None, None), None),
     ("", (None, None, None), None),

@@ -16,6 +16,7 @@ COLS = "action_id long, action string, occurred_at timestamp, user_id int, item_
 
 
 def _actions(spark):
+    # Made-up action rows for the test, including odd ones (padded case, unknown and null actions, a copy).
     t = dt.datetime(2025, 3, 5, 10, 0, 0, tzinfo=dt.timezone.utc)
     rows = [
         (1, "item_ordered", t, 1, 2, "books", 12.345, 3, 4, "spam"),

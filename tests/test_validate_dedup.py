@@ -25,6 +25,7 @@ def raw_row(event_id="e1", event_type="item_viewed", timestamp=TS, topic=None, d
     return (event_id, event_type, timestamp, pl, topic or event_type, None if date is None else dt.date.fromisoformat(date))
 
 
+# Made-up raw rows for the test, one per rule and ordering case.
 CASES = [
     (raw_row(), None),
     (raw_row(event_id=None), "missing_id"),
