@@ -177,11 +177,13 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket
 
     A session starts at a user's first event and at every event more than
     ``gap_seconds`` after the previous one.  The time-ordered window is keyed
-    by (user, time bucket of ``bucket_seconds``); the previous event of a
-    bucket's first row and the number of sessions begun in earlier buckets come
-    from per-(user, bucket) summaries, one row per active bucket.  So even a
-    user with a large share of all events is spread over many tasks, and the
-    result does not depend on the bucket width.
+    by (user, time bucket of ``bucket_seconds``): the previous event of a
+    bucket's first row comes from a per-(user, bucket) summary.  Each bucket's
+    rows are then reduced to session pieces, and a small window over a user's
+    pieces numbers the sessions (a piece that does not begin with a session
+    start continues the previous piece).  So even a user with a large share of
+    all events is spread over many tasks, and the result does not depend on
+    the bucket width.
     """
     ev = events.select("user_id", "event_ts", "event_type").withColumn("bucket", _time_bucket("event_ts", bucket_seconds))
     per_bucket = ev.groupBy("user_id", "bucket").agg(F.max("event_ts").alias("bucket_last"))
@@ -193,21 +195,22 @@ def sessionize(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS, bucket
     prev = F.coalesce(F.lag("event_ts").over(in_bucket), F.col("prev_bucket_last"))
     gap_us = F.unix_micros("event_ts") - F.unix_micros(prev)
     starts = F.when(prev.isNull() | (gap_us > gap_seconds * 1_000_000), 1).otherwise(0)
-    ev = ev.withColumn("starts", starts).drop("prev_bucket_last")
-    running = F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    ev = ev.withColumn("in_bucket_index", running)
-
-    bucket_starts = ev.groupBy("user_id", "bucket").agg(F.sum("starts").alias("n"))
-    before = F.coalesce(F.sum("n").over(by_user.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    bucket_starts = bucket_starts.withColumn("before", before).drop("n")
-    ev = ev.join(bucket_starts, ["user_id", "bucket"])
-    ev = ev.withColumn("session_index", (F.col("before") + F.col("in_bucket_index")).cast("int"))
-
-    return ev.groupBy("user_id", "session_index").agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count(F.lit(1)).alias("events"),
-        F.count(F.when(F.col("event_type") == "item_ordered", 1)).alias("orders"),
+    ev = ev.withColumn("starts", starts)
+    piece = F.sum("starts").over(in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    pieces = ev.withColumn("piece", piece).groupBy("user_id", "bucket", "piece").agg(
+        F.min("event_ts").alias("piece_start"),
+        F.max("event_ts").alias("piece_end"),
+        F.count(F.lit(1)).alias("piece_events"),
+        F.count(F.when(F.col("event_type") == "item_ordered", 1)).alias("piece_orders"),
+    )
+    by_piece = Window.partitionBy("user_id").orderBy("bucket", "piece").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numbered = pieces.withColumn("session_index", F.sum(F.when(F.col("piece") > 0, 1).otherwise(0)).over(by_piece).cast("int"))
+    return numbered.groupBy("user_id", "session_index").agg(
+        F.min("piece_start").alias("session_start"),
+        F.max("piece_end").alias("session_end"),
+        F.sum("piece_events").cast("bigint").alias("events"),
+        F.sum("piece_orders").cast("bigint").alias("orders"),
     )
 
 
