@@ -46,25 +46,25 @@ FROM u LEFT JOIN vb USING (date) GROUP BY u.date
 
 
 def conversion_funnel_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Daily funnel: distinct viewers, clickers, savers and buyers, and users who viewed and ordered the same item."""
+    """Daily funnel: distinct viewers, clickers, savers and buyers, and users who viewed and ordered the same item.
+
+    One scan and a chain of partial aggregates: per (date, user, item) flags,
+    then per (date, user), then per date.
+    """
     silver = load_silver(spark, tables_dir)
-    per_user = silver.groupBy("date", "user_id").agg(
+    per_item = silver.groupBy("date", "user_id", "item_id").agg(
         _flag("item_viewed").alias("v"), _flag("item_clicked").alias("c"),
         _flag("item_saved").alias("s"), _flag("item_ordered").alias("o"),
     )
-    funnel = per_user.groupBy("date").agg(
+    per_user = per_item.groupBy("date", "user_id").agg(
+        F.max("v").alias("v"), F.max("c").alias("c"), F.max("s").alias("s"), F.max("o").alias("o"),
+        F.max(F.col("v") * F.col("o")).alias("vo"),
+    )
+    return per_user.groupBy("date").agg(
         F.sum("v").cast("bigint").alias("viewers"), F.sum("c").cast("bigint").alias("clickers"),
         F.sum("s").cast("bigint").alias("savers"), F.sum("o").cast("bigint").alias("buyers"),
+        F.sum("vo").cast("bigint").alias("view_buyers"),
     )
-    both = (
-        silver.filter(F.col("event_type").isin("item_viewed", "item_ordered"))
-        .groupBy("date", "user_id", "item_id")
-        .agg(_flag("item_viewed").alias("v"), _flag("item_ordered").alias("o"))
-        .filter((F.col("v") == 1) & (F.col("o") == 1))
-    )
-    view_buyers = both.groupBy("date").agg(F.countDistinct("user_id").alias("view_buyers"))
-    out = funnel.join(view_buyers, "date", "left")
-    return out.withColumn("view_buyers", F.coalesce(F.col("view_buyers"), F.lit(0)).cast("bigint"))
 
 
 ITEM_VIEW_TO_ORDER_CONVERSION_SQL = """
@@ -133,16 +133,15 @@ def cart_abandonment(spark: SparkSession, tables_dir: str, window_seconds: int =
     """
     if window_seconds > SAVE_WINDOW_SECONDS:
         raise ValueError("the day-split look-ahead covers at most 24 hours")
-    silver = load_silver(spark, tables_dir)
-    saves = silver.filter(F.col("event_type") == "item_saved").select(
-        "user_id", "item_id", "event_ts", "date", _utc_day_number("event_ts").alias("bucket"), F.lit(1).alias("is_save")
-    )
-    orders = silver.filter(F.col("event_type") == "item_ordered").select(
-        "user_id", "item_id", "event_ts", F.lit(None).cast("date").alias("date"),
-        F.explode(F.array(_utc_day_number("event_ts"), _utc_day_number("event_ts") - 1)).alias("bucket"),
-        F.lit(0).alias("is_save"),
+    silver = load_silver(spark, tables_dir).filter(F.col("event_type").isin("item_saved", "item_ordered"))
+    is_save = F.col("event_type") == "item_saved"
+    day = _utc_day_number("event_ts")
+    rows = silver.select(
+        "user_id", "item_id", "event_ts",
+        F.when(is_save, F.col("date")).alias("date"),
+        F.explode(F.when(is_save, F.array(day)).otherwise(F.array(day, day - 1))).alias("bucket"),
+        F.when(is_save, 1).otherwise(0).alias("is_save"),
     )
-    rows = saves.unionByName(orders)
     # Newest first, orders before saves at one instant: the running minimum up to a
     # save is the earliest order at or after it.
     w = (

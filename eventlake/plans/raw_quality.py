@@ -43,22 +43,23 @@ def reject_counts_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 def data_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily scorecard per landed date: rows, valid rows, rejects per rule and duplicate valid ids.
 
-    Duplicates are counted from a per-(date, event_id) pre-aggregate of valid
-    rows, so repeated ids are reduced map-side.
+    One scan: rows are first reduced per (date, event_id), where repeated ids
+    collapse map-side, then summed per date; duplicates are the valid rows of
+    an id beyond its first.
     """
     checked = with_reject_reason(load_raw(spark, tables_dir))
-    scorecard = checked.groupBy("date").agg(
+    valid = F.col("reject_reason").isNull()
+    per_id = checked.groupBy("date", "event_id").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("reject_reason").isNull(), 1)).alias("valid"),
+        F.count(F.when(valid, 1)).alias("valid"),
         *reject_counts_columns(),
     )
-    valid_ids = checked.filter(F.col("reject_reason").isNull()).groupBy("date", "event_id").agg(
-        F.count(F.lit(1)).alias("n")
+    return per_id.groupBy("date").agg(
+        F.sum("rows").cast("bigint").alias("rows"),
+        F.sum("valid").cast("bigint").alias("valid"),
+        *[F.sum(r).cast("bigint").alias(r) for r in REJECT_REASONS],
+        F.sum(F.greatest(F.col("valid") - 1, F.lit(0))).cast("bigint").alias("duplicates"),
     )
-    dups = valid_ids.groupBy("date").agg((F.sum("n") - F.count(F.lit(1))).cast("bigint").alias("duplicates"))
-    out = scorecard.join(dups, scorecard["date"].eqNullSafe(dups["date"]), "left").drop(dups["date"])
-    out = out.withColumn("duplicates", F.coalesce(F.col("duplicates"), F.lit(0)).cast("bigint"))
-    return out.select("date", "rows", "valid", *REJECT_REASONS, "duplicates")
 
 
 def undated_rejects(raw: DataFrame) -> DataFrame:

@@ -157,3 +157,27 @@ def test_sessions_do_not_depend_on_bucket_width(spark, bucket_seconds):
     silver = load_silver(spark, data_dir("odd"))
     expected = sorted(map(tuple, sessionize(silver, bucket_seconds=10**9).collect()))
     assert sorted(map(tuple, sessionize(silver, bucket_seconds=bucket_seconds).collect())) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_data_quality_matches_row_level_validation(spark, folder):
+    import collections
+
+    rows = raw_quality.validate_raw_events(spark, data_dir(folder)).collect()
+    reasons = ["missing_id", "unknown_type", "topic_mismatch", "bad_timestamp", "missing_field", "bad_quantity", "bad_rating", "bad_reason"]
+    expected = collections.defaultdict(lambda: collections.Counter())
+    seen = collections.Counter()
+    for r in rows:
+        c = expected[r["date"]]
+        c["rows"] += 1
+        if r["reject_reason"] is None:
+            c["valid"] += 1
+            seen[(r["date"], r["event_id"])] += 1
+            if seen[(r["date"], r["event_id"])] > 1:
+                c["duplicates"] += 1
+        else:
+            c[r["reject_reason"]] += 1
+    got = {r["date"]: r for r in raw_quality.data_quality_daily(spark, data_dir(folder)).collect()}
+    assert set(got) == set(expected)
+    for d, c in expected.items():
+        assert [got[d][k] for k in ["rows", "valid", *reasons, "duplicates"]] == [c[k] for k in ["rows", "valid", *reasons, "duplicates"]]
