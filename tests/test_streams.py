@@ -125,3 +125,17 @@ def test_automatic_snapshots_keep_results(spark, tmp_path):
     assert spark.read.parquet(path + ".snapshots").select("upto").distinct().count() >= 1
     expected = _batch_landed(records).groupBy("topic", "date").agg(F.count(F.lit(1)).alias("rows"))
     assert _rows(latest_per_key(spark, path, keys).select("topic", "date", "rows")) == _rows(expected)
+
+
+def test_window_counts_with_retention_keep_on_time_events(spark, tmp_path):
+    store, records = _store(spark, tmp_path)
+    stream = read_topic_stream(spark, store, max_files_per_trigger=1)
+    updates = hourly_window_counts(checked_stream(landed_stream(stream, dedup_delay=None)), retention="30 days")
+    got = _run(spark, tmp_path, updates, ["event_type", "window_start"], "bounded")
+    # No position deduplication here, so every landed copy counts.
+    landed = records_to_raw(subscribe_topic_pattern(records))
+    valid = with_reject_reason(landed).filter(F.col("reject_reason").isNull())
+    expected = valid.groupBy("event_type", utc_floor(event_instant("timestamp"), 3600).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("events")
+    )
+    assert _rows(got.select("event_type", "window_start", "events")) == _rows(expected)
