@@ -1,9 +1,11 @@
 """Warehouse metrics over the staged (silver) event table.
 
-Every job is a grouped aggregate with partial (map-side) aggregation, so a hot
+The jobs are grouped aggregates with partial (map-side) aggregation, so a hot
 key such as a flash-sale item or a crawler user is reduced inside each input
-partition before the shuffle.  Distinct counts are two-level aggregates keyed
-by (group, value).  Money is summed as exact decimals.
+partition before the shuffle; the few windows run over already aggregated
+rows (per category, per item) or over one row per user and active day.
+Distinct counts are two-level aggregates keyed by (group, value).  Money is
+summed as exact decimals.
 
 Each job takes the Spark session and the folder holding the tables; the SQL
 constants beside them state the same results for DuckDB over the same tables
