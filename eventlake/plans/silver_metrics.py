@@ -85,15 +85,16 @@ SELECT category, orders, revenue, revenue::DOUBLE / sum(revenue::DOUBLE) OVER ()
 def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order revenue per product category and its share of all order revenue.
 
-    The share divides by a total over the per-category rows, which are few, so
-    the unpartitioned window runs on an already aggregated input.
+    The total is a one-row aggregate of the per-category rows, broadcast to
+    them (its size is one row whatever the data).
     """
     orders = load_silver(spark, tables_dir).filter(_is("item_ordered"))
     per_category = orders.groupBy(normalised_category().alias("category")).agg(
         F.count(F.lit(1)).alias("orders"), money_sum(line_revenue("price", "quantity")).alias("revenue")
     )
-    total = F.sum(F.col("revenue").cast("double")).over(Window.partitionBy())
-    return per_category.withColumn("share", F.col("revenue").cast("double") / total)
+    total = per_category.agg(F.sum(F.col("revenue").cast("double")).alias("_total")).withColumn("_one", F.lit(1))
+    shares = per_category.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
+    return shares.select("category", "orders", "revenue", (F.col("revenue").cast("double") / F.col("_total")).alias("share"))
 
 
 ITEM_RATING_SUMMARY_SQL = """
