@@ -139,3 +139,20 @@ def test_window_counts_with_retention_keep_on_time_events(spark, tmp_path):
         F.count(F.lit(1)).alias("events")
     )
     assert _rows(got.select("event_type", "window_start", "events")) == _rows(expected)
+
+
+def test_skip_empty_batch_writes_only_batches_with_rows(spark, tmp_path):
+    from eventlake.streaming.sinks import checkpoint_resume, micro_batch_sink, skip_empty_batch, trigger_stream
+
+    src = tmp_path / "src"
+    spark.createDataFrame([(1,), (2,)], "n int").coalesce(1).write.parquet(str(src), mode="append")
+    spark.createDataFrame([(-1,)], "n int").coalesce(1).write.parquet(str(src), mode="append")
+    seen = []
+
+    def write(batch, batch_id):
+        seen.append((batch_id, batch.count()))
+
+    stream = spark.readStream.schema("n int").option("maxFilesPerTrigger", "1").parquet(str(src)).filter("n > 0")
+    writer = checkpoint_resume(micro_batch_sink(stream, skip_empty_batch(write)), str(tmp_path / "cp"))
+    run_to_end(trigger_stream(writer, drain=True).start())
+    assert [rows for _, rows in seen] == [2]
