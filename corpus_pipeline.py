@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.decontamination import find_benchmark_texts
 from eventlake.llm.packing import pack_documents
 from eventlake.llm.personal_data import masked
 from eventlake.llm.quality_rules import judge_documents
@@ -29,6 +30,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
     return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Drop the documents that hold a benchmark text."""
+    leaks = find_benchmark_texts(docs, read_table(spark, tables_dir, "benchmark"))
+    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+
+
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace personal data in the texts by its kind."""
     return docs.withColumn("text", masked(F.col("text")))
@@ -42,6 +49,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 STAGES = [
     ("quality rules", reject_poor_quality),
     ("near duplicates", drop_near_duplicates),
+    ("benchmark decontamination", drop_benchmark_leaks),
     ("personal data", mask_personal_data),
     ("packing", pack_sequences),
 ]

@@ -10,10 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.llm.decontamination import find_benchmark_texts
 from eventlake.llm.packing import pack_documents
 from eventlake.llm.personal_data import PATTERN_KINDS, personal_data
+from eventlake.llm.quality_classifier import score_documents
 from eventlake.llm.quality_rules import COUNTS, judge_documents
 from eventlake.llm.simhash import group_near_duplicates
+from eventlake.llm.substring_dedup import remove_repeated_passages
 from eventlake.llm.token_counts import count_tokens, vocabulary_path
 from eventlake.llm.token_files import read_token_files, write_token_files
 from eventlake.llm.token_ids import tokenizer_path
@@ -34,6 +37,17 @@ def corpus_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_tokens(read_table(spark, tables_dir, "documents"), vocabulary_path())
 
 
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold at least half of a benchmark item, with the item and its coverage."""
+    return find_benchmark_texts(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def corpus_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove passages of 35 words or more that occur elsewhere: words and removed words per document, and a digest of the rest."""
+    rest = remove_repeated_passages(read_table(spark, tables_dir, "documents"))
+    return rest.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def corpus_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds personal data: counts of the fixed patterns, their digest, and all spans."""
 
@@ -58,6 +72,11 @@ def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judge_documents(read_table(spark, tables_dir, "documents")).select("doc_id", *COUNTS, "base_failed", "kept", "distance")
 
 
+def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for poor quality and abuse with a model trained on the corpus itself."""
+    return score_documents(read_table(spark, tables_dir, "documents"))
+
+
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in three bits or fewer, directly or through others."""
     groups = group_near_duplicates(read_table(spark, tables_dir, "documents"))
