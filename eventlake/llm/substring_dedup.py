@@ -50,7 +50,7 @@ def _by_range(chunk: int, keys: np.ndarray, bits: int, ranges: int, width: int)
     number = ((keys >> np.uint64(bits - 32)) * np.uint64(ranges)) >> np.uint64(32)
     used, starts = np.unique(number, return_index=True)
     raw = keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width]
-    packed = [raw[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(keys)], strict=True)]
+    packed = [raw[a:b].tobytes() for a, b in itertools.pairwise([*starts, len(keys)])]
     return pa.table({"chunk": pa.array([chunk] * len(used), pa.int64()), "part": pa.array(used.astype(np.int64)), "keys": pa.array(packed, pa.binary())})
 
 
