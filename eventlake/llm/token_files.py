@@ -30,11 +30,18 @@ MAX_ROUNDS = 6
 _LITTLE = np.dtype("<u4")
 
 
-def _frequent_pairs(keys: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs that occur at least ``least`` times, and how often; rare ones are left out by a hashed count first."""
+def _rank_pairs(keys: np.ndarray, inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs that occur at least ``least`` times, most frequent first, and each position's pair among them (their number if none)."""
     slots = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
-    found, counts = np.unique(keys[np.bincount(slots)[slots] >= least], return_counts=True)
-    return found[counts >= least], counts[counts >= least]
+    # A hashed count leaves out most rare pairs before the exact one.
+    at = np.flatnonzero(inside & (np.bincount(slots)[slots] >= least))
+    pairs, which, counts = np.unique(keys[at], return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")[: int((counts >= least).sum())]
+    rank_of = np.full(len(pairs), len(order))
+    rank_of[order] = np.arange(len(order))
+    rank = np.full(len(keys), len(order))
+    rank[at] = rank_of[which]
+    return pairs[order], rank
 
 
 def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int, least: int = MIN_PAIR_COUNT, rounds: int = MAX_ROUNDS) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,21 +57,16 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int, least: int
         keys = symbols[:-1].astype(np.uint64) << np.uint64(32) | symbols[1:]
         inside = np.ones(len(keys), bool)  # no pair crosses from one document to the next
         inside[bounds[1:-1] - 1] = False
-        pairs, counts = _frequent_pairs(keys[inside], least)
+        pairs, rank = _rank_pairs(keys, inside, least)
         if not len(pairs):
             break
-        order = np.argsort(-counts, kind="stable")
-        rank_of = np.empty(len(pairs), np.int64)
-        rank_of[order] = np.arange(len(pairs))
-        at = np.minimum(np.searchsorted(pairs, keys), len(pairs) - 1)
-        rank = np.where(inside & (pairs[at] == keys), rank_of[at], len(pairs))
         padded = np.concatenate(([len(pairs)], rank, [len(pairs)]))
         chosen = (rank < len(pairs)) & (rank < padded[:-2]) & (rank <= padded[2:])
         where = np.flatnonzero(chosen)
         used, number = np.unique(rank[where], return_inverse=True)
         if not len(used):
             break
-        made = pairs[order[used]]
+        made = pairs[used]
         rules.append(np.stack([made >> np.uint64(32), made & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         symbols[where] = next_symbol + number
         next_symbol += len(used)
