@@ -36,6 +36,11 @@ def decode_value(value: Column | str = "value") -> Column:
     return _col(value).cast("string")
 
 
+def whole_text(text: Column | str) -> Column:
+    """The text if it ends with a closing brace, else null: the parser would accept an object followed by anything."""
+    return F.when(_col(text).rlike(r"\}\s*\z"), _col(text))
+
+
 def parse_event(text: Column | str) -> Column:
     """Parse event JSON text against the fixed event schema.
 
@@ -44,18 +49,18 @@ def parse_event(text: Column | str) -> Column:
     type is null on its own, a non-object payload is null, and null, empty,
     malformed or non-object text gives a struct whose fields are all null.
     """
-    return F.from_json(_col(text), EVENT_SCHEMA, JSON_OPTIONS)
+    return F.from_json(whole_text(text), EVENT_SCHEMA, JSON_OPTIONS)
 
 
 def parse_event_flagged(text: Column | str) -> Column:
     """Like :func:`parse_event`, plus a ``_corrupt_text`` field holding text that did not parse cleanly."""
     options = dict(JSON_OPTIONS, columnNameOfCorruptRecord=CORRUPT_FIELD)
-    return F.from_json(_col(text), _FLAGGED_SCHEMA, options)
+    return F.from_json(whole_text(text), _FLAGGED_SCHEMA, options)
 
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is one standard JSON object (``{}`` included)."""
-    return F.from_json(_col(text), "map<string,string>", JSON_OPTIONS).isNotNull()
+    return F.from_json(whole_text(text), "map<string,string>", JSON_OPTIONS).isNotNull()
 
 
 def message_fault(value: Column | str = "value") -> Column:

@@ -18,14 +18,14 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 # yyyy[-mm[-dd[(T| )hh:mm[:ss[.fraction]][Z|+hh:mm|-hh:mm]]]]
 ISO_EVENT_TIME = (
     r"^\d{4}(?:-\d{2}(?:-\d{2}"
-    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?)?)?$"
+    r"(?:[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?(?:Z|[+-]\d{2}:\d{2})?)?)?)?\z"
 )
 # The zone suffix of a date-time text.
-ZONE_SUFFIX = r"(?:Z|[+-]\d{2}:\d{2})$"
+ZONE_SUFFIX = r"(?:Z|[+-]\d{2}:\d{2})\z"
 
 # The calendar date that starts a timestamp text: yyyy-mm-dd, yyyy-mm or yyyy,
 # followed by the end of the text, a T or a space.
-LEADING_DATE = r"^\d{4}(?:-\d{2}(?:-\d{2})?)?(?=$|[T ])"
+LEADING_DATE = r"^\d{4}(?:-\d{2}(?:-\d{2})?)?(?=\z|[T ])"
 
 _DATE_ONLY_MAX_LENGTH = len("yyyy-mm-dd")
 

@@ -80,7 +80,7 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
         target = IngestTarget(args.table, args.location, args.checkpoint)
         floors = spark.read.parquet(args.start_offsets) if args.start_offsets else None
         if args.kafka:
-            query = start_kafka_ingest(spark, args.kafka, target, floors, args.interval, args.max_per_trigger)
+            query = start_kafka_ingest(spark, args.kafka, target, floors, args.drain, args.interval, args.max_per_trigger)
         else:
             query = start_ingest(
                 spark, args.source, target, floors, drain=args.drain, interval=args.interval,

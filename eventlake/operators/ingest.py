@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventlake.functions.messages import JSON_OPTIONS, decode_value
+from eventlake.functions.messages import JSON_OPTIONS, decode_value, whole_text
 from eventlake.functions.timestamps import text_date
 from eventlake.schema import EVENT_SCHEMA, PAYLOAD_FIELDS, RAW_COLUMNS
 
@@ -67,7 +67,7 @@ def parse_event_json(records: DataFrame, value_col: str = "value", schema=EVENT_
     Other columns are kept.  Bad input never drops a row: it only nulls the
     fields it cannot fill.
     """
-    return records.withColumn("event", F.from_json(decode_value(value_col), schema, JSON_OPTIONS))
+    return records.withColumn("event", F.from_json(whole_text(decode_value(value_col)), schema, JSON_OPTIONS))
 
 
 def parse_messages(records: DataFrame, value_col: str = "value") -> DataFrame:

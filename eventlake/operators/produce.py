@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.money import price_decimal
 from eventlake.functions.timestamps import format_event_time
+from eventlake.runtime import is_folder
 from eventlake.schema import EVENT_TYPES, PAYLOAD_FIELDS, TOPIC_RECORD_SCHEMA
 
 ENVELOPE_COLUMNS = ("event_id", "event_type", "timestamp", *PAYLOAD_FIELDS)
@@ -107,16 +108,18 @@ def publish_by_topic(messages: DataFrame, store_path: str) -> None:
     """Append messages to an offline topic store: Kafka-shaped Parquet records.
 
     The store assigns what a broker would: one partition per writing task, a
-    unique increasing offset and the arrival time.  No shuffle is needed.  The
+    unique increasing offset past all earlier ones and the arrival time.  No shuffle is needed.  The
     write job commits all of its files or fails, so a publish is never a silent
     partial write.  With a broker, write ``messages`` with ``format("kafka")``.
     """
+    spark = messages.sparkSession
+    held = spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(store_path).agg(F.max("offset")).first()[0] if is_folder(spark, store_path) else None
     records = messages.select(
         "key",
         "value",
         "topic",
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + (0 if held is None else held + 1)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )

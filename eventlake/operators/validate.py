@@ -33,7 +33,7 @@ def reject_reason(instant: Column | None = None) -> Column:
         F.when(F.col("event_id").isNull() | (F.col("event_id") == ""), F.lit("missing_id"))
         .when(~F.coalesce(F.col("event_type").isin(*EVENT_TYPES), F.lit(False)), F.lit("unknown_type"))
         .when(~F.col("event_type").eqNullSafe(F.col("topic")), F.lit("topic_mismatch"))
-        .when(ts.isNull() | F.col("date").isNull(), F.lit("bad_timestamp"))
+        .when(ts.isNull(), F.lit("bad_timestamp"))
         .when(
             p.isNull()
             | p.getField("user_id").isNull()
@@ -57,10 +57,17 @@ def reject_reason(instant: Column | None = None) -> Column:
     )
 
 
-def with_reject_reason(raw: DataFrame, keep_instant: bool = False) -> DataFrame:
-    """Add ``reject_reason`` (and optionally ``event_ts``, the parsed instant) to raw rows."""
+def with_reject_reason(raw: DataFrame, keep_instant: bool = False, need_date: bool = False) -> DataFrame:
+    """Add ``reject_reason`` (and optionally ``event_ts``, the parsed instant) to raw rows.
+
+    With ``need_date``, a row that passes all rules but landed without a date is a
+    ``bad_timestamp``, too: staging could not place it.
+    """
     out = raw.withColumn("event_ts", event_instant("timestamp"))
     out = out.withColumn("reject_reason", reject_reason(F.col("event_ts")))
+    if need_date:
+        undated = F.when(F.col("date").isNull(), F.lit("bad_timestamp"))
+        out = out.withColumn("reject_reason", F.coalesce("reject_reason", undated))
     return out if keep_instant else out.drop("event_ts")
 
 

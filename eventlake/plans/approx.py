@@ -1,10 +1,8 @@
 """Approximate metrics for the full history.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), whose state per
-group is a fixed-size sketch merged map-side, so the cost does not grow with
-the number of distinct users.  Groups whose estimate is small are recounted
-exactly over their own rows only: the long tail of small groups is cheap to
-count exactly and the estimate is least reliable there.  Quantiles use the
+Distinct counts use theta sketches, whose state per group has a fixed bound and
+is merged map-side, so the cost does not grow with the number of distinct users.
+Quantiles use the
 Greenwald-Khanna summary of ``percentile_approx``.
 """
 
@@ -17,30 +15,16 @@ from pyspark.sql import functions as F
 
 from eventlake.plans.silver_metrics import load_silver, normalised_category
 
-# Relative standard deviation of the distinct-count sketches (p = 14, 16,384 registers).
-DISTINCT_RSD = 0.01
-# Groups estimated below this many distinct values are counted exactly.
-EXACT_BELOW = 1000
+# A theta sketch keeps 2 ** 14 hashes: exact up to as many distinct values, within about 1 % beyond.
+SKETCH_BITS = 14
 # Accuracy of the quantile summaries: rank error at most 1/QUANTILE_ACCURACY of the group.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(
-    df: DataFrame, keys: Sequence[str], value: str, alias: str, rsd: float = DISTINCT_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Distinct ``value`` per group: a sketch estimate, replaced by the exact count for small groups."""
-    keys = list(keys)
-    estimates = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_estimate"))
-    small = estimates.filter(F.col("_estimate") < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .select(*keys, value)
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(value).alias("_exact"))
-    )
-    out = estimates.join(exact, keys, "left")
-    return out.select(*keys, F.coalesce(F.col("_exact"), F.col("_estimate")).cast("bigint").alias(alias))
+def approx_distinct(df: DataFrame, keys: Sequence[str], value: str, alias: str, bits: int = SKETCH_BITS) -> DataFrame:
+    """Distinct ``value`` per group, estimated in one pass by a sketch of bounded size."""
+    sketch = F.theta_sketch_agg(value, bits)
+    return df.groupBy(*keys).agg(F.theta_sketch_estimate(sketch).cast("bigint").alias(alias))
 
 
 def approx_daily_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -64,7 +64,7 @@ def data_quality_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def undated_rejects(raw: DataFrame) -> DataFrame:
     """Raw rows that landed without a date, each with the rule it breaks (never null)."""
-    return with_reject_reason(raw.filter(F.col("date").isNull()))
+    return with_reject_reason(raw.filter(F.col("date").isNull()), need_date=True)
 
 
 def triage_null_date_events(spark: SparkSession, tables_dir: str) -> DataFrame:

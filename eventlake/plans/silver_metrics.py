@@ -94,7 +94,7 @@ def category_revenue_share(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     total = per_category.agg(F.sum(F.col("revenue").cast("double")).alias("_total")).withColumn("_one", F.lit(1))
     shares = per_category.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one")
-    return shares.select("category", "orders", "revenue", (F.col("revenue").cast("double") / F.col("_total")).alias("share"))
+    return shares.select("category", "orders", "revenue", F.try_divide(F.col("revenue").cast("double"), F.col("_total")).alias("share"))
 
 
 ITEM_RATING_SUMMARY_SQL = """

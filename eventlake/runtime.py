@@ -65,6 +65,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+def _file_system(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path on any file system Spark reads is a folder."""
+    files, target = _file_system(spark, path)
+    return files.exists(target) and files.getFileStatus(target).isDirectory()
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write job has finished its output at ``path``."""
+    files, target = _file_system(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return files.exists(target)
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Materialise a DataFrame as Parquet under the shared root and read it back.
 

@@ -13,10 +13,18 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlake.runtime import broadcast_if_small
+from eventlake.runtime import broadcast_if_small, is_folder
 from eventlake.schema import SUBSCRIBE_PATTERN, TOPIC_RECORD_SCHEMA
 
 RECORD_KEY = ("topic", "partition", "offset")
+# When a stream read a record; its watermark runs on this, so the order in which files arrive does not matter.
+READ_TIME = "_read_at"
+
+
+def record_log(spark: SparkSession, tables_dir: str, table: str = "topic_records") -> dict[str, str | None]:
+    """Where to stream a record table from: its own folder, or the folder around its single file."""
+    own = f"{tables_dir.rstrip('/')}/{table}.parquet"
+    return {"path": own, "glob": None} if is_folder(spark, own) else {"path": tables_dir, "glob": f"{table}.parquet"}
 
 
 def read_topic_records(spark: SparkSession, path: str, glob: str | None = None) -> DataFrame:
@@ -107,10 +115,10 @@ def distinct_records(records: DataFrame) -> DataFrame:
 def distinct_records_stream(records: DataFrame, delay: str = "1 hour") -> DataFrame:
     """Streaming counterpart of :func:`distinct_records` with bounded state.
 
-    Copies of one record share its broker timestamp, so keying the deduplication
-    on it lets the watermark expire state ``delay`` after the log has moved on.
+    A position is remembered for ``delay`` after it was read.  Records are never
+    late, whatever their broker time; a copy read after the delay counts again.
     """
-    return records.withWatermark("timestamp", delay).dropDuplicates(list(RECORD_KEY) + ["timestamp"])
+    return records.withColumn(READ_TIME, F.current_timestamp()).withWatermark(READ_TIME, delay).dropDuplicatesWithinWatermark(list(RECORD_KEY))
 
 
 def offset_floors(start_offsets: DataFrame) -> DataFrame:

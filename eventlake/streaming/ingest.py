@@ -17,7 +17,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.operators.catalog import create_event_table
 from eventlake.operators.ingest import records_to_raw
 from eventlake.operators.sinks import DEFAULT_COMPRESSION, DEFAULT_MAX_RECORDS_PER_FILE, file_options
+from eventlake.runtime import is_complete
 from eventlake.schema import RAW_PARTITION_COLUMNS, SUBSCRIBE_PATTERN
 from eventlake.sources.topics import (
     distinct_records_stream,
@@ -34,11 +34,9 @@ from eventlake.sources.topics import (
     start_from_offsets,
     subscribe_topic_pattern,
 )
-from eventlake.streaming.sinks import checkpoint_resume, cluster_for_write, trigger_stream
+from eventlake.streaming.sinks import OFFSETS_PER_WRITER, checkpoint_resume, cluster_for_write, position_block, trigger_stream
 
 ROWS_METRIC = "rows_written"
-# Tasks (and so files) per (topic, date) directory and micro-batch.
-DEFAULT_WRITE_SPREAD = 4
 FLOOR_SCHEMA = "topic string, partition int, offset bigint"
 
 
@@ -59,12 +57,10 @@ def saved_floors(spark: SparkSession, checkpoint: str, start_offsets: DataFrame
     decides where a restarted stream resumes.
     """
     path = f"{checkpoint.rstrip('/')}.floors"
-    try:
-        return spark.read.schema(FLOOR_SCHEMA).parquet(path)
-    except AnalysisException:
-        pass
-    floors = start_offsets if start_offsets is not None else spark.createDataFrame([], FLOOR_SCHEMA)
-    floors.select("topic", "partition", "offset").write.mode("errorifexists").parquet(path)
+    if not is_complete(spark, path):
+        # What an interrupted first start left behind holds the same floors, so appending is harmless.
+        floors = start_offsets if start_offsets is not None else spark.createDataFrame([], FLOOR_SCHEMA)
+        floors.select("topic", "partition", "offset").write.mode("append").parquet(path)
     return spark.read.schema(FLOOR_SCHEMA).parquet(path)
 
 
@@ -78,14 +74,13 @@ def raw_event_stream(
     floors: DataFrame | None = None,
     pattern: str = SUBSCRIBE_PATTERN,
     dedup_delay: str | None = "1 hour",
-    write_spread: int | None = DEFAULT_WRITE_SPREAD,
+    offsets_per_writer: int | None = OFFSETS_PER_WRITER,
 ) -> DataFrame:
     """Raw event rows from a stream of topic records (subscribe, dedup positions, floors, parse).
 
-    With ``write_spread`` the rows are clustered by (topic, date) and a hash
-    of their broker position before the sink: each directory then receives at
-    most ``write_spread`` files per batch instead of one per task, and a hot
-    topic-day is still written by ``write_spread`` tasks.  ``dedup_delay=None``
+    With ``offsets_per_writer`` the rows are clustered by (topic, date) and block
+    of broker positions before the sink: a small topic-day gets one file per
+    batch instead of one per task, and a large one is written by many tasks.  ``dedup_delay=None``
     skips the position deduplication, for sources (like Kafka) that never
     deliver one position twice within a query.
     """
@@ -93,15 +88,15 @@ def raw_event_stream(
     if dedup_delay:
         taken = distinct_records_stream(taken, dedup_delay)
     taken = start_from_offsets(taken, floors)
-    if not write_spread:
+    if not offsets_per_writer:
         return records_to_raw(taken)
     raw = records_to_raw(taken, keep=("partition", "offset"))
-    return cluster_for_write(raw, RAW_PARTITION_COLUMNS, write_spread, ["partition", "offset"]).drop("partition", "offset")
+    return cluster_for_write(raw, RAW_PARTITION_COLUMNS, position_block(offsets_per_writer)).drop("partition", "offset")
 
 
 def start_ingest(
     spark: SparkSession,
-    source_path: str,
+    path: str,
     target: IngestTarget,
     start_offsets: DataFrame | None = None,
     glob: str | None = None,
@@ -112,7 +107,7 @@ def start_ingest(
     compression: str = DEFAULT_COMPRESSION,
     pattern: str = SUBSCRIBE_PATTERN,
     dedup_delay: str = "1 hour",
-    write_spread: int | None = DEFAULT_WRITE_SPREAD,
+    offsets_per_writer: int | None = OFFSETS_PER_WRITER,
 ) -> StreamingQuery:
     """Start the ingest stream into ``target`` and return the running query.
 
@@ -121,8 +116,8 @@ def start_ingest(
     """
     create_event_table(spark, target.table, target.location)
     floors = saved_floors(spark, target.checkpoint, start_offsets)
-    records = read_topic_stream(spark, source_path, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    rows = count_batch_rows(raw_event_stream(records, floors, pattern, dedup_delay, write_spread))
+    records = read_topic_stream(spark, path, glob=glob, max_files_per_trigger=max_files_per_trigger)
+    rows = count_batch_rows(raw_event_stream(records, floors, pattern, dedup_delay, offsets_per_writer))
     writer = (
         rows.writeStream.outputMode("append")
         .partitionBy(*RAW_PARTITION_COLUMNS)
@@ -137,32 +132,34 @@ def start_kafka_ingest(
     bootstrap_servers: str,
     target: IngestTarget,
     start_offsets: DataFrame | None = None,
+    drain: bool = False,
     interval: str = "10 seconds",
     max_offsets_per_trigger: int | None = None,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     compression: str = DEFAULT_COMPRESSION,
-    write_spread: int | None = DEFAULT_WRITE_SPREAD,
+    offsets_per_writer: int | None = OFFSETS_PER_WRITER,
 ) -> StreamingQuery:
     """The same ingest from a Kafka broker.
 
     With saved floors the first start reads from the earliest offset and the
     floors filter what it lands (Kafka's per-partition starting offsets would
-    have to name every partition of every matching topic); without floors it
-    starts at the latest offset.  Kafka delivers each offset once per query,
+    have to name every partition of every matching topic).  ``drain`` also reads
+    from the earliest offset, and stops once it has all retained records.
+    Otherwise a first start begins at the latest offset.  Kafka delivers each offset once per query,
     so positions are not deduplicated.
     """
     create_event_table(spark, target.table, target.location)
     floors = saved_floors(spark, target.checkpoint, start_offsets) if start_offsets is not None else None
-    starting = "earliest" if floors is not None else "latest"
+    starting = "earliest" if drain or floors is not None else "latest"
     options = kafka_stream_options(bootstrap_servers, starting=starting, max_offsets_per_trigger=max_offsets_per_trigger)
     records = read_kafka_stream(spark, options)
-    rows = count_batch_rows(raw_event_stream(records, floors, SUBSCRIBE_PATTERN, None, write_spread))
+    rows = count_batch_rows(raw_event_stream(records, floors, SUBSCRIBE_PATTERN, None, offsets_per_writer))
     writer = (
         rows.writeStream.outputMode("append")
         .partitionBy(*RAW_PARTITION_COLUMNS)
         .options(**file_options(max_records_per_file, compression))
     )
-    return trigger_stream(checkpoint_resume(writer, target.checkpoint), interval).toTable(target.table)
+    return trigger_stream(checkpoint_resume(writer, target.checkpoint), interval, drain).toTable(target.table)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:

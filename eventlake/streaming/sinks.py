@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -43,15 +43,23 @@ def trigger_stream(writer: DataStreamWriter, interval: str = "10 seconds", drain
 SALT_COLUMN = "_write_salt"
 
 
-def cluster_for_write(df: DataFrame, keys: Sequence[str], spread: int, salt_columns: Sequence[str]) -> DataFrame:
-    """Cluster rows by partition ``keys`` and a salt of ``spread`` values before a file sink.
+# Offsets of sixteen broker partitions that one task writes to a directory, so writers grow with the traffic.
+OFFSETS_PER_WRITER = 100_000
+
+
+def position_block(offsets: int = OFFSETS_PER_WRITER) -> Column:
+    """The block of broker positions that a record belongs to."""
+    return F.struct(F.floor(F.col("partition") / 16), F.floor(F.col("offset") / offsets))
+
+
+def cluster_for_write(df: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    """Cluster rows by partition ``keys`` and a ``salt`` before a file sink.
 
     Streaming micro-batches get no adaptive rebalancing, so without this every
     task writes one file into every directory it holds rows for.  With it each
-    directory receives at most ``spread`` files per batch, and a hot directory
-    is still written by ``spread`` tasks (the salt hashes ``salt_columns``).
+    directory receives at most one file per value of the salt and batch, and as
+    many tasks write it.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_columns]), F.lit(spread))
     return df.withColumn(SALT_COLUMN, salt).repartition(*[F.col(k) for k in keys], F.col(SALT_COLUMN)).drop(SALT_COLUMN)
 
 

@@ -25,16 +25,10 @@ def test_daily_active_users(spark, folder):
     assert all(_within(got[k], exact[k]) for k in exact)
 
 
-def test_distinct_viewers_with_small_exact_threshold(spark):
-    views = load_silver(spark, data_dir("sf0.1")).filter(F.col("event_type") == "item_viewed")
-    exact = {r[0]: r[1] for r in views.groupBy("item_id").agg(F.countDistinct("user_id")).collect()}
-    # With the exact pass limited to tiny groups, larger ones come from the sketch.
-    got = {r[0]: r[1] for r in approx.approx_distinct(views, ["item_id"], "user_id", "viewers", exact_below=3).collect()}
-    assert set(got) == set(exact)
-    assert all(abs(got[k] - exact[k]) <= 0.05 * exact[k] for k in exact if exact[k] >= 100)
-    assert all(got[k] == exact[k] for k in exact if exact[k] < 3)
-    default = {r[0]: r[1] for r in approx.approx_distinct_viewers_per_item(spark, data_dir("sf0.1")).collect()}
-    assert all(_within(default[k], exact[k]) for k in exact)
+def test_groups_larger_than_the_sketch(spark):
+    rows = spark.range(60_000).select((F.col("id") % 2).alias("g"), (F.col("id") % 50_000).alias("v"))
+    got = {r["g"]: r["n"] for r in approx.approx_distinct(rows, ["g"], "v", "n", bits=12).collect()}
+    assert all(abs(got[g] - 25_000) <= 0.05 * 25_000 for g in (0, 1))
 
 
 def test_price_quantiles_are_prices_near_the_exact_rank(spark):
