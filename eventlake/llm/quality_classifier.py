@@ -13,10 +13,12 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from eventlake.llm.words import find_words, text_bytes
 from eventlake.runtime import cut_lineage
 
 # Documents per target and class on which the scorer is fitted, about.
@@ -37,33 +39,61 @@ INSULTS = {
     "looks": ("creep", "disgusting", "filthy", "gross", "pathetic", "ugly"),
 }
 
+# Kinds of bytes in UTF-8 text; characters beyond ASCII count as letters.
+_BYTES = np.arange(256)
+_IS_LETTER = (_BYTES >= 0x80) | np.isin(_BYTES & 0xDF, np.arange(ord("A"), ord("Z") + 1))
+_IS_MARK = np.isin(_BYTES, list(b".,;:?"))
+_IS_SEPARATOR = np.isin(_BYTES, list(b" \t\n\v\f\r"))
+
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 
 
-def _labellers(text: Column) -> dict[str, list[Column]]:
-    """Votes of all labellers by target: 1 for poor quality or abuse, 0 against it, -1 for no opinion."""
-    text = F.coalesce(text, F.lit(""))
-    words = F.greatest(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(1))
-    chars = F.greatest(F.length(text), F.lit(1))
+def _word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Per text: its words, and the shares of them that are plain (end in a letter and at most one mark) and short (up to three letters)."""
+    data, offsets = text_bytes(texts)
+    starts, ends = find_words(data, offsets)
+    letter = _IS_LETTER[data]
+    final = np.where(_IS_MARK[data[ends - 1]] & (ends - starts > 1), ends - 2, ends - 1)
+    # Separators count for nothing, so each sum up to the next word is that of one word.
+    letters = np.add.reduceat(letter & (data & 0xC0 != 0x80), starts, dtype=np.int64) if len(starts) else starts
+    others = np.add.reduceat(~letter & ~_IS_SEPARATOR[data], starts, dtype=np.int64) if len(starts) else starts
+    bounds = np.searchsorted(starts, offsets)
+    words = np.diff(bounds)
+
+    def share(flags: np.ndarray) -> np.ndarray:
+        return np.diff(np.concatenate(([0], np.cumsum(flags)))[bounds]) / np.maximum(words, 1)
+
+    return words, share(letter[final]), share((letters <= 3) & (others == 0))
 
-    def vote(against: Column, favour: Column) -> Column:
-        return F.when(against, 1).when(favour, 0).otherwise(-1)
 
-    def share(pattern: str, total: Column) -> Column:
-        return F.regexp_count(text, F.lit(pattern)) / total
+def label(texts: pa.Array) -> dict[str, np.ndarray]:
+    """Votes of all labellers by target, one row per text: 1 for poor quality or abuse, 0 against it, -1 for no opinion."""
+    texts = pc.fill_null(texts, "")
+    words, plain, short = _word_shares(texts)
+    chars = np.maximum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), 1)
+    symbols = pc.count_substring_regex(texts, r"[#*$%&|<>]").to_numpy(zero_copy_only=False) / chars
+    capitals = pc.count_substring_regex(texts, r"\p{Lu}").to_numpy(zero_copy_only=False) / chars
+    shouts = pc.count_substring(texts, "!!").to_numpy(zero_copy_only=False) / np.maximum(words, 1)
+
+    def vote(against: np.ndarray, favour: np.ndarray) -> np.ndarray:
+        return np.where(against, 1, np.where(favour, 0, -1))
 
-    symbols, plain = share(r"[#*$%&|<>]", chars), share(r"\p{L}[.,;:?]?(?![^\x20\x09-\x0D])", words)
-    capitals, short = share(r"\p{Lu}", chars), share(r"(?<![^\x20\x09-\x0D])\p{L}{1,3}(?![^\x20\x09-\x0D])", words)
     quality = [
         vote(symbols > 0.02, symbols < 0.005),
         vote(plain < 0.6, plain > 0.8),
-        vote((capitals > 0.3) | (share("!!", words) > 0.1), capitals < 0.1),
+        vote((capitals > 0.3) | (shouts > 0.1), capitals < 0.1),
         vote(short < 0.1, short > 0.2),
         vote(words < 10, words > 40),
     ]
-    lower = F.lower(text)
-    abuse = [vote(lower.rlike(rf"\b(?:{'|'.join(terms)})\b"), F.lit(True)) for terms in INSULTS.values()]
-    return {"quality": quality, "abuse": abuse}
+    insults = [rf"\b(?:{'|'.join(terms)})\b" for terms in INSULTS.values()]
+    abuse = [pc.match_substring_regex(texts, terms, ignore_case=True).to_numpy(zero_copy_only=False).astype(int) for terms in insults]
+    return {"quality": np.stack(quality, 1), "abuse": np.stack(abuse, 1)}
+
+
+def _label_column(texts: pa.Array) -> pa.Array:
+    votes = label(texts)
+    lists = [pa.array(list(rows.astype(np.int32)), pa.list_(pa.int32())) for rows in votes.values()]
+    return pa.StructArray.from_arrays(lists, names=list(votes))
 
 
 def label_probabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -128,8 +158,8 @@ def score_documents(docs: DataFrame, training_documents: int = TRAINING_DOCUMENT
     rows alike; a target on which all documents agree rejects nothing.
     """
     spark = docs.sparkSession
-    votes = [F.array(*columns).alias(target) for target, columns in _labellers(F.col("text")).items()]
-    voted = cut_lineage(spark, docs.select(F.col(key).alias("key"), *votes), "weak-votes")
+    votes = arrow_udf(_label_column, "struct<quality:array<int>,abuse:array<int>>")("text")
+    voted = cut_lineage(spark, docs.select(F.col(key).alias("key"), votes.alias("votes")).select("key", "votes.*"), "weak-votes")
     as_features = arrow_udf(lambda texts: pa.array([text_features(x) for x in texts.to_pylist()], pa.list_(pa.int32())), "array<int>")
     scorers = []
     for target in ("quality", "abuse"):

@@ -55,15 +55,20 @@ def mix(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of every text with a polynomial over its bytes."""
-    data, offsets = text_bytes(texts)
+def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word of some texts starts and ends in their bytes; no word crosses from one text to the next."""
     inside = np.concatenate(([False], _IS_WORD[data], [False]))
     first, last = inside[1:-1] & ~inside[:-2], inside[1:-1] & ~inside[2:]
     edges = offsets[(offsets > 0) & (offsets < len(data))]
     first[edges] |= inside[1:-1][edges]
     last[edges - 1] |= inside[1:-1][edges - 1]
-    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    return np.flatnonzero(first), np.flatnonzero(last) + 1
+
+
+def hash_words(texts: pa.Array) -> Words:
+    """Hash every word of every text with a polynomial over its bytes."""
+    data, offsets = text_bytes(texts)
+    starts, ends = find_words(data, offsets)
     hashes = np.empty(len(starts), np.uint64)
     done = 0
     while done < len(starts):
