@@ -16,24 +16,41 @@ from eventlake.llm.quality_rules import judge_documents
 from eventlake.llm.queries import PACKED_END_ID
 from eventlake.llm.simhash import group_near_duplicates
 from eventlake.llm.token_ids import tokenizer_path
-from eventlake.runtime import new_run_dir, read_table
+from eventlake.runtime import cut_lineage, new_run_dir, read_table
+
+
+# Key under which the filters judge documents: ids may be null or repeated with other texts.
+ROW = "_row"
+
+
+def _with_rows(docs: DataFrame) -> DataFrame:
+    """Documents with a key that only rows of the same id, text, language and source share."""
+    return docs.withColumn(ROW, F.struct("doc_id", F.xxhash64("text", "lang", "source").alias("content")))
+
+
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    return docs.join(rejected.select(ROW), ROW, "left_anti")
 
 
 def reject_poor_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
-    return docs.join(judge_documents(docs).where(~F.col("kept")).select("doc_id"), "doc_id", "left_anti")
+    """Drop the documents that the quality rules reject, such as null and empty texts."""
+    docs = _with_rows(docs)
+    return _without(docs, judge_documents(docs, key=ROW).where(~F.col("kept"))).drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near duplicates."""
-    copies = group_near_duplicates(docs).where(F.col("doc_id") != F.col("component_id"))
-    return docs.join(copies.select("doc_id"), "doc_id", "left_anti")
+    """Keep one document, that with the smallest id (null first), of each group of near duplicates; repeated rows are one group."""
+    docs = _with_rows(docs)
+    rows = group_near_duplicates(docs, key=ROW).groupBy(ROW).agg(F.min("component_id").alias("first"), F.count("*").alias("times"))
+    several = cut_lineage(spark, rows.where((F.col(ROW) != F.col("first")) | (F.col("times") > 1)), "near-duplicate-rows")
+    repeated = docs.join(several.where(F.col(ROW) == F.col("first")).select(ROW), ROW, "left_semi")
+    return _without(docs, several).union(repeated.dropDuplicates([ROW])).drop(ROW)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark text."""
-    leaks = find_benchmark_texts(docs, read_table(spark, tables_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    docs = _with_rows(docs)
+    return _without(docs, find_benchmark_texts(docs, read_table(spark, tables_dir, "benchmark"), key=ROW)).drop(ROW)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
