@@ -45,7 +45,7 @@ class PieceEncoder:
         if len(self.known) > _CACHE_PIECES:
             self.known = {}
         known = self.known
-        new = list({piece for pieces in split for piece in pieces if piece not in known})
+        new = list(set().union(*split).difference(known))
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         known.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(new, found, strict=True))
         out = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
