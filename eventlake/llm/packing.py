@@ -90,23 +90,23 @@ def pack_documents(
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = OpenSequences(capacity, open_sequences)
         first_id = TaskContext.get().partitionId() << 40
-        end = int(end_id).to_bytes(4, "little")
         for batch in batches:
             for at in range(0, len(batch), _DOCUMENTS_AT_ONCE):
                 part = batch.slice(at, _DOCUMENTS_AT_ONCE)
-                ids = [x + end for x in encoder(tokenizer).encode(part.column(1).to_pylist())]
-                pieces = [(row, i, *piece) for row, x in enumerate(ids) for i, piece in enumerate(cut(len(x) // 4, capacity))]
+                ids, bounds = encoder(tokenizer).encode(part.column(1), end_id)
+                pieces = [(row, i, *piece) for row, n in enumerate(np.diff(bounds).tolist()) for i, piece in enumerate(cut(n, capacity))]
                 rows, numbers, starts, lengths = np.array(pieces, np.int64).T
                 places = np.empty((len(pieces), 2), np.int64)
                 for i in np.argsort(-lengths, kind="stable").tolist():
                     places[i] = sequences.place(pieces[i][3])
+                begins, data = bounds[rows] + starts, ids.astype("<u4").tobytes()
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column(0).take(pa.array(rows)),
                         pa.array(numbers.astype(np.int32)),
                         pa.array(starts),
                         pa.array(lengths),
-                        pa.array([ids[row][4 * start : 4 * (start + length)] for row, _, start, length in pieces], pa.binary()),
+                        pa.array([data[4 * a : 4 * b] for a, b in zip(begins.tolist(), (begins + lengths).tolist(), strict=True)], pa.binary()),
                         pa.array(places[:, 0] + first_id),
                         pa.array(places[:, 1]),
                     ],

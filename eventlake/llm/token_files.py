@@ -35,8 +35,11 @@ def _rank_pairs(keys: np.ndarray, inside: np.ndarray, least: int) -> tuple[np.nd
     slots = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
     # A hashed count leaves out most rare pairs before the exact one.
     at = np.flatnonzero(inside & (np.bincount(slots)[slots] >= least))
-    pairs, which, counts = np.unique(keys[at], return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")[: int((counts >= least).sum())]
+    coded = pa.array(keys[at]).dictionary_encode()
+    pairs, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    counts = np.bincount(which, minlength=len(pairs))
+    frequent = np.flatnonzero(counts >= least)
+    order = frequent[np.lexsort((pairs[frequent], -counts[frequent]))]
     rank_of = np.full(len(pairs), len(order))
     rank_of[order] = np.arange(len(order))
     rank = np.full(len(keys), len(order))
@@ -109,14 +112,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = encoder(tokenizer)
         first_symbol = max(coder.tokenizer.get_vocab_size(), end_id + 1)
-        end, shard = int(end_id).to_bytes(4, "little"), TaskContext.get().partitionId()
+        shard = TaskContext.get().partitionId()
         keys: list = []
-        texts: list[bytes] = []
+        texts: list[np.ndarray] = []
         done = held = 0
 
         def block() -> pa.RecordBatch:
-            ids = np.frombuffer(b"".join(texts), _LITTLE)
-            bounds = np.cumsum([0, *(len(x) // 4 for x in texts)])
+            ids, bounds = np.concatenate(texts), np.cumsum([0, *map(len, texts)])
             symbols, begins, rules = compress(ids, bounds, first_symbol)
             row = {
                 "shard": shard,
@@ -140,10 +142,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
             ])
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
-                for name, ids in zip(part.column(0).to_pylist(), coder.encode(part.column(1).to_pylist()), strict=True):
+                ids, bounds = coder.encode(part.column(1), end_id)
+                for name, text in zip(part.column(0).to_pylist(), np.split(ids, bounds[1:-1]), strict=True):
                     keys.append(name)
-                    texts.append(ids + end)
-                    held += len(ids) // 4 + 1
+                    texts.append(text)
+                    held += len(text)
                     if held >= block_tokens:
                         yield block()
                         keys, texts, done, held = [], [], done + held, 0

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import functools
 import os
-import re
-from array import array
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from eventlake.llm.words import IS_SEPARATOR, text_bytes
+
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-# Unicode white space and the rest; Python alone also counts U+001C to U+001F as white space.
-_PIECES = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+# A byte before a character's last one, if that character may be white space beyond ASCII.
+_BEFORE_WIDE_SPACE = (0xC2, 0x80, 0x81, 0x9A)
 # Pieces a worker keeps (about 200 bytes each) before it starts afresh.
 _CACHE_PIECES = 1_000_000
 # Longer pieces are seldom seen twice.
@@ -30,8 +32,20 @@ def tokenizer_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+def find_pieces(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where the pieces of some texts start in their UTF-8 bytes: at every text, and at white space after something else."""
+    space = IS_SEPARATOR[data]
+    first = space.copy()
+    first[1:] &= ~space[:-1]
+    # White space may go on from a character beyond ASCII; a longer piece is right in any case.
+    after_wide = np.flatnonzero(first[2:] & (data[1:-1] >= 0x80)) + 2
+    first[after_wide[np.isin(data[after_wide - 2], _BEFORE_WIDE_SPACE)]] = False
+    first[offsets[offsets < len(data)]] = True
+    return np.flatnonzero(first)
+
+
 class PieceEncoder:
-    """Encodes texts to ids, stored as little-endian unsigned 32-bit integers."""
+    """Encodes texts to ids."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -39,20 +53,30 @@ class PieceEncoder:
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
         self.known: dict[str, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of every text, as bytes; a null text is empty."""
-        split = [_PIECES.findall(text or "") for text in texts]
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each followed by ``end_id``, and where every text begins in them (one more entry ends the last)."""
+        data, offsets = text_bytes(texts)
+        starts = find_pieces(data, offsets)
+        buffers = [None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts), buffers).dictionary_encode()
+        names = pieces.dictionary.to_pylist()
         if len(self.known) > _CACHE_PIECES:
             self.known = {}
-        known = self.known
-        new = list(set().union(*split).difference(known))
-        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        known.update((piece, array("I", ids.ids).tobytes()) for piece, ids in zip(new, found, strict=True))
-        out = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
-        for piece in new:
-            if len(piece) > _CACHED_CHARS:
-                del known[piece]
-        return out
+        new = [name for name in names if name not in self.known]
+        learnt = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+        self.known.update((name, np.array(x.ids, np.uint32).tobytes()) for name, x in zip(new, learnt, strict=True))
+        found = [self.known[name] for name in names]
+        for name in new:
+            if len(name) > _CACHED_CHARS:
+                del self.known[name]
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        which = pieces.indices.to_numpy()
+        ends = np.concatenate(([0], np.cumsum(sizes[which])))
+        shift = (np.cumsum(sizes) - sizes)[which] - ends[:-1]
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.arange(ends[-1]) + np.repeat(shift, sizes[which])]
+        bounds = ends[np.searchsorted(starts, offsets)]
+        return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
 
 @functools.lru_cache(maxsize=2)

@@ -17,6 +17,7 @@ SEPARATORS = r"[\x20\x09-\x0D]+"
 
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[[0x20, *range(0x09, 0x0E)]] = False
+IS_SEPARATOR = ~_IS_WORD
 _CODES = np.random.default_rng(20).integers(1, 2**64, 256, np.uint64) | np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 2**64)

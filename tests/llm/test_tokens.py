@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
@@ -22,11 +23,13 @@ def plain_ids(tokenizers, texts, end_id):
     return [[*x.ids, end_id] for x in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
 
 
+@settings(deadline=None)  # the first call loads the tokenizer
 @given(st.lists(st.text(alphabet=st.sampled_from("ab ,'sé\n\t\r\x1c\x85 　​1$日")), max_size=5))
 def test_pieces_give_the_ids_of_whole_texts(texts):
     coder = encoder(tokenizer_path())
     want = [x.ids for x in coder.tokenizer.encode_batch(texts, add_special_tokens=False)]
-    assert [np.frombuffer(x, "<u4").tolist() for x in coder.encode(texts)] == want
+    ids, bounds = coder.encode(pa.array(texts, pa.string()), 7)
+    assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [[*x, 7] for x in want]
 
 
 def test_packed_pieces_rebuild_every_document(docs, texts, tokenizers):
