@@ -2,6 +2,7 @@
 
 from eventlake.operators.catalog import (
     create_event_table,
+    declare_existing_events,
     create_namespace,
     create_silver_table,
     list_namespaces,
@@ -52,6 +53,7 @@ __all__ = [
     "cap_rows_per_file",
     "compress_files",
     "create_event_table",
+    "declare_existing_events",
     "create_namespace",
     "create_silver_table",
     "decode_records",

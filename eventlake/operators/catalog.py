@@ -48,6 +48,15 @@ def create_event_table(spark: SparkSession, table: str, location: str, fmt: str
     create_table(spark, table, RAW_SCHEMA, ("topic", "date"), location, fmt)
 
 
+def declare_existing_events(spark: SparkSession, table: str, location: str) -> None:
+    """Declare the raw event table over partition folders that already exist, without touching their files.
+
+    Running it again also takes up the folders that were added since.
+    """
+    create_event_table(spark, table, location)
+    spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+
+
 def create_silver_table(spark: SparkSession, table: str, location: str, fmt: str = "parquet") -> None:
     """Declare the staged event table, partitioned by date; safe to repeat."""
     create_table(spark, table, SILVER_SCHEMA, ("date",), location, fmt)

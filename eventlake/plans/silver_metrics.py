@@ -342,3 +342,76 @@ def category_spelling_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return per_spelling.select(
         "category", normalised.alias("normalised"), normalised.isin(*CATEGORIES).alias("listed"), "events"
     )
+
+
+BUYER_RFM_SCORES_SQL = """
+WITH buyers AS (
+  SELECT user_id, date_diff('day', max(date), (SELECT max(date) FROM silver_events))::INT AS recency_days,
+         count(*)::BIGINT AS orders, coalesce(sum(price * quantity), 0)::DECIMAL(22,2) AS spend
+  FROM silver_events WHERE event_type = 'item_ordered' GROUP BY user_id
+)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY spend) - 1) // count(*) OVER ())::INT AS monetary_score
+FROM buyers
+"""
+
+# Values are ranked within steps of this size, so that no task sees all distinct values.
+RANK_STEP = 1000
+
+
+def _fifths(df: DataFrame, column: str, score: str, largest_first: bool = False) -> DataFrame:
+    """Each value of a numeric column with its score: 1 plus the whole fifths of all rows that rank strictly below it."""
+    value = -F.col(column) if largest_first else F.col(column)
+    counts = df.groupBy(column, value.alias("_value"), F.floor(value / RANK_STEP).alias("_step")).agg(F.count(F.lit(1)).alias("_rows"))
+    steps = counts.groupBy("_step").agg(F.sum("_rows").alias("_n"))
+    below_step = F.sum("_n").over(Window.orderBy("_step")) - F.col("_n")
+    steps = steps.select("_step", below_step.alias("_below"), F.sum("_n").over(Window.partitionBy()).alias("_all"))
+    below = F.col("_below") + F.sum("_rows").over(Window.partitionBy("_step").orderBy("_value")) - F.col("_rows")
+    return counts.join(steps, "_step").select(column, (1 + F.floor(5 * below / F.col("_all"))).cast("int").alias(score))
+
+
+def buyer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every buyer scored from 1 to 5 on how recently, how often and for how much they ordered, to segment customers."""
+    silver = load_silver(spark, tables_dir)
+    latest = silver.agg(F.max("date")).scalar()
+    buyers = (
+        silver.filter(_is("item_ordered"))
+        .groupBy("user_id")
+        .agg(F.max("date").alias("last"), F.count(F.lit(1)).alias("orders"), money_sum_or_zero(line_revenue("price", "quantity")).alias("spend"))
+        .select("user_id", F.date_diff(latest, "last").alias("recency_days"), "orders", "spend")
+    )
+    scored = buyers.join(_fifths(buyers, "recency_days", "recency_score", largest_first=True), "recency_days")
+    scored = scored.join(_fifths(buyers, "orders", "frequency_score"), "orders").join(_fifths(buyers, "spend", "monetary_score"), "spend")
+    return scored.select("user_id", "recency_days", "orders", "spend", "recency_score", "frequency_score", "monetary_score")
+
+
+ITEMS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (SELECT DISTINCT user_id, date, item_id FROM silver_events WHERE event_type = 'item_ordered'),
+held AS (SELECT item_id, count(*) AS held FROM baskets GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS partner_id, count(*)::BIGINT AS baskets
+  FROM baskets a JOIN baskets b ON a.user_id = b.user_id AND a.date = b.date AND a.item_id <> b.item_id GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY baskets DESC, partner_id))::INT AS rank,
+       partner_id, baskets, baskets / held AS share
+FROM pairs JOIN held USING (item_id) QUALIFY rank <= 10
+"""
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str, partners: int = 10) -> DataFrame:
+    """Per item, the items most often ordered by the same user on the same day, for cross-selling.
+
+    Each pair is counted in one direction and then turned round, which halves the joined rows.
+    """
+    orders = load_silver(spark, tables_dir).filter(_is("item_ordered"))
+    baskets = orders.select("user_id", "date", "item_id").distinct()
+    others = baskets.withColumnRenamed("item_id", "partner_id")
+    pairs = baskets.join(others, ["user_id", "date"]).filter(F.col("item_id") < F.col("partner_id"))
+    counted = pairs.groupBy("item_id", "partner_id").agg(F.count(F.lit(1)).alias("baskets"))
+    sides = F.array(F.struct("item_id", "partner_id"), F.struct(F.col("partner_id").alias("item_id"), F.col("item_id").alias("partner_id")))
+    both = counted.select(F.inline(sides), "baskets")
+    best = Window.partitionBy("item_id").orderBy(F.desc("baskets"), "partner_id")
+    ranked = both.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= partners)
+    held = baskets.groupBy("item_id").agg(F.count(F.lit(1)).alias("held"))
+    return ranked.join(held, "item_id").select("item_id", "rank", "partner_id", "baskets", (F.col("baskets") / F.col("held")).alias("share"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.messages import decode_value, message_fault, parse_event
 from eventlake.functions.timestamps import event_instant, text_date, utc_date, utc_floor, whole_seconds
-from eventlake.runtime import read_table
+from eventlake.runtime import broadcast_if_small, read_table
 from eventlake.schema import PAYLOAD_FIELDS, SUBSCRIBE_PATTERN
 from eventlake.sources.topics import (
     RECORD_KEY,
@@ -236,3 +236,40 @@ def watermark_delay_report(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("q").getItem(2).alias("p999_lateness_seconds"),
         F.col("max_s").alias("max_lateness_seconds"),
     )
+
+
+INGEST_OFFSETS_LAG_SQL = """
+WITH landed AS (
+  SELECT topic, partition, max(last_offset) AS landed_offset FROM ingest_batches WHERE committed_at IS NOT NULL GROUP BY ALL
+),
+floors AS (SELECT topic, partition, max("offset") AS first_offset FROM start_offsets GROUP BY ALL),
+log AS (
+  SELECT r.topic, r.partition, r."offset", r.timestamp, landed_offset,
+         coalesce(r."offset" > landed_offset, r."offset" >= first_offset, true) AS waits
+  FROM topic_records r LEFT JOIN landed USING (topic, partition) LEFT JOIN floors USING (topic, partition)
+  WHERE regexp_full_match(r.topic, 'item_.*')
+)
+SELECT topic, partition, max(landed_offset)::BIGINT AS landed_offset, max("offset")::BIGINT AS log_offset,
+       (count(DISTINCT "offset") FILTER (WHERE waits))::BIGINT AS waiting, min(timestamp) FILTER (WHERE waits) AS oldest_waiting
+FROM log GROUP BY topic, partition
+"""
+
+
+def ingest_offsets_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, how far the ingest stream has landed the log, and since when records have been waiting.
+
+    Before its first committed batch, a partition waits from its start floor on.
+    """
+    keys = ["topic", "partition"]
+    batches = read_table(spark, tables_dir, "ingest_batches").filter(F.col("committed_at").isNotNull())
+    landed = batches.groupBy(*keys).agg(F.max("last_offset").alias("landed_offset"))
+    floors = read_table(spark, tables_dir, "start_offsets").groupBy(*keys).agg(F.max("offset").alias("first_offset"))
+    log = subscribe_topic_pattern(load_records(spark, tables_dir)).select(*keys, "offset", "timestamp")
+    log = log.join(broadcast_if_small(landed), keys, "left").join(broadcast_if_small(floors), keys, "left")
+    waits = F.coalesce(F.col("offset") > F.col("landed_offset"), F.col("offset") >= F.col("first_offset"), F.lit(True))
+    return log.groupBy(*keys).agg(
+        F.max("landed_offset").alias("landed_offset"),
+        F.max("offset").alias("log_offset"),
+        F.countDistinct(F.when(waits, F.col("offset"))).alias("waiting"),
+        F.min(F.when(waits, F.col("timestamp"))).alias("oldest_waiting"),
+    )

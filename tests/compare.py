@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("topic_records", "raw_events", "silver_events", "start_offsets", "backfill_actions")
+TABLES = ("topic_records", "raw_events", "silver_events", "start_offsets", "ingest_batches", "backfill_actions")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

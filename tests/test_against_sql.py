@@ -35,6 +35,9 @@ CASES = [
     (raw_quality.daily_topic_revenue, raw_quality.DAILY_TOPIC_REVENUE_SQL),
     (silver_metrics.category_spelling_report, silver_metrics.CATEGORY_SPELLING_REPORT_SQL),
     (behaviour.weekly_retention_cohorts, behaviour.WEEKLY_RETENTION_COHORTS_SQL),
+    (silver_metrics.buyer_rfm_scores, silver_metrics.BUYER_RFM_SCORES_SQL),
+    (silver_metrics.items_bought_together, silver_metrics.ITEMS_BOUGHT_TOGETHER_SQL),
+    (source_health.ingest_offsets_lag, source_health.INGEST_OFFSETS_LAG_SQL),
     (behaviour.time_to_first_order, behaviour.TIME_TO_FIRST_ORDER_SQL),
 ]
 

@@ -7,8 +7,9 @@ import os
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from eventlake.operators.catalog import create_event_table, create_namespace, list_namespaces, use_namespace
+from eventlake.operators.catalog import create_event_table, create_namespace, declare_existing_events, list_namespaces, use_namespace
 from eventlake.operators.ingest import default_event_date, default_topic, derive_event_date, flatten_envelope, parse_event_json
 from eventlake.schema import RAW_SCHEMA
 
@@ -32,6 +33,31 @@ def test_event_table_declaration_matches_schema_and_is_repeatable(spark, tmp_pat
     assert parts == ["topic", "date"]
 
 
+def test_existing_partition_folders_show_their_rows(spark, tmp_path):
+    table, path = f"raw.found_{os.getpid()}", tmp_path / "found"
+    columns = [F.lit(None).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields if f.name not in ("topic", "date")]
+
+    def land(day):
+        rows = spark.range(3).select(*columns, F.lit("item_viewed").alias("topic"), F.lit(day).cast("date").alias("date"))
+        rows.write.mode("append").partitionBy("topic", "date").parquet(str(path))
+
+    def files():
+        return sorted((str(f), f.stat().st_mtime_ns) for f in path.rglob("part-*"))
+
+    land("2025-03-01")
+    land(None)
+    before = files()
+    for _ in range(2):
+        declare_existing_events(spark, table, str(path))
+        assert sorted(str(r["date"]) for r in spark.table(table).collect()) == ["2025-03-01"] * 3 + ["None"] * 3
+    assert files() == before
+    land("2025-03-02")
+    declare_existing_events(spark, table, str(path))
+    assert spark.table(table).count() == 9
+    spark.sql(f"DROP TABLE {table}")
+    assert len(files()) > len(before)
+
+
 def test_use_namespace_resolves_and_restores(spark, tmp_path):
     table = f"decl2_{os.getpid()}"
     create_event_table(spark, f"raw.{table}", str(tmp_path / "t2"))
