@@ -1,6 +1,7 @@
-"""Score documents for poor quality and abuse without labelled examples.
+"""Score documents for poor quality and abuse with few or no labelled examples.
 
-Method: a weak-label model.  Several simple labellers vote on every document;
+Method: a weak-label model.  Several simple labellers vote on every document, one
+of them by abusive words learnt per language from a sample of labels;
 expectation-maximisation estimates how far each can be trusted from how they
 agree, which turns the votes into probabilities.  These train a linear scorer on
 hashed tokens, which also judges documents on which the labellers are silent.
@@ -14,11 +15,11 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from eventlake.llm.words import find_words, text_bytes
+from eventlake.llm.words import find_words, hash_words, text_bytes
 from eventlake.runtime import cut_lineage
 
 # Documents per target and class on which the scorer is fitted, about.
@@ -31,8 +32,15 @@ FIT_STEPS = 300
 STEP = 0.3
 PENALTY = 1e-4
 CACHED_TOKENS = 1_000_000
-
-# Insults, by what they disparage.
+# Labelled documents from which abusive words are learnt, about.
+LEARNING_DOCUMENTS = 20_000
+# A learnt word is in this many abusive documents at least, and its odds there are this many times those in others.
+MIN_ABUSIVE = 3
+MIN_ODDS = 20
+# A text with this many different learnt words is called abusive; a single one can be chance.
+MIN_LEARNT_WORDS = 2
+
+# English insults, by what they disparage.
 INSULTS = {
     "mind": ("clown", "dumb", "fool", "idiot", "imbecile", "moron", "stupid"),
     "worth": ("garbage", "loser", "scum", "trash", "useless", "worthless"),
@@ -45,6 +53,9 @@ _IS_LETTER = (_BYTES >= 0x80) | np.isin(_BYTES & 0xDF, np.arange(ord("A"), ord("
 _IS_MARK = np.isin(_BYTES, list(b".,;:?"))
 _IS_SEPARATOR = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 
+# Punctuation separates the words that are learnt.
+_PLAIN_BYTES = np.where(_IS_LETTER | np.isin(_BYTES, list(b"_0123456789")), _BYTES, ord(" ")).astype(np.uint8)
+
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -66,8 +77,62 @@ def _word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, share(letter[final]), share((letters <= 3) & (others == 0))
 
 
-def label(texts: pa.Array) -> dict[str, np.ndarray]:
-    """Votes of all labellers by target, one row per text: 1 for poor quality or abuse, 0 against it, -1 for no opinion."""
+def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All words of some texts without case and punctuation: the number of each one's text, and its hash."""
+    data, offsets = text_bytes(pc.utf8_lower(texts))
+    plain = pa.LargeStringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(_PLAIN_BYTES[data]))
+    words = hash_words(plain)
+    return np.repeat(np.arange(len(texts)), np.diff(words.bounds)), words.hashes.view(np.int64)
+
+
+def for_learning(key: Column) -> Column:
+    """Whether a document's label may be learnt from; the labels of the other half are left to measure results with."""
+    return F.pmod(F.xxhash64(key, F.lit("learning")), F.lit(2)) == 0
+
+
+def learn_abusive_words(docs: DataFrame, labels: DataFrame, key: str = "doc_id", documents: int = LEARNING_DOCUMENTS) -> dict[str | None, np.ndarray]:
+    """Hashes of the words, per language, that are far more common in documents labelled ``toxic`` than in others.
+
+    Learnt from about ``documents`` labels of the half that ``for_learning`` names,
+    drawn by a hash of the key.  Equal texts count once.
+    """
+    known = labels.where(for_learning(F.col(key)) & F.col("toxic").isNotNull()).groupBy(key).agg(F.max("toxic").cast("int").alias("toxic"))
+    share = documents / max(known.count(), 1)
+    drawn = known.where(F.pmod(F.xxhash64(key, F.lit("words")), F.lit(1_000_000)) < share * 1_000_000)
+    texts = docs.select(key, "lang", "text").join(F.broadcast(drawn), key).select("lang", "text", "toxic").distinct()
+
+    def different(texts: pa.Array) -> pa.Array:
+        owner, words = plain_words(pc.fill_null(texts, ""))
+        bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+        return pa.array([np.unique(words[a:b]) for a, b in zip(bounds[:-1], bounds[1:], strict=True)], pa.list_(pa.int64()))
+
+    counts = (F.sum("toxic").alias("abusive"), F.sum(1 - F.col("toxic")).alias("other"))
+    sizes = {row.lang: row for row in texts.groupBy("lang").agg(*counts).collect()}
+    words = texts.select("lang", "toxic", F.explode(arrow_udf(different, "array<long>")("text")).alias("word"))
+    learnt: dict[str | None, list[int]] = {}
+    for row in words.groupBy("lang", "word").agg(*counts).where(F.col("abusive") >= MIN_ABUSIVE).toLocalIterator():
+        size = sizes[row.lang]
+        if (row.abusive + 0.5) * (size.other + 1) > MIN_ODDS * (row.other + 0.5) * (size.abusive + 1):
+            learnt.setdefault(row.lang, []).append(row.word)
+    return {lang: np.array(found) for lang, found in learnt.items()}
+
+
+def _learnt_votes(texts: pa.Array, langs: np.ndarray, learnt: dict[str | None, np.ndarray]) -> np.ndarray:
+    """1 for texts with several abusive words of their language, 0 for others, -2 where no words of the language are known."""
+    votes = np.full(len(texts), -2)
+    if not learnt:
+        return votes
+    owner, words = plain_words(texts)
+    for lang, abusive in learnt.items():
+        mine = np.array([x == lang for x in langs], bool)
+        hits = np.flatnonzero(np.isin(words, abusive))
+        found = np.unique(np.stack([owner[hits], words[hits]], 1), axis=0)[:, 0]
+        votes[mine] = (np.bincount(found, minlength=len(texts)) >= MIN_LEARNT_WORDS)[mine]
+    return votes
+
+
+def label(texts: pa.Array, langs: pa.Array, learnt: dict[str | None, np.ndarray]) -> dict[str, np.ndarray]:
+    """Votes of all labellers by target, one row per text: 1 for poor quality or abuse, 0 against it, -1 for no opinion, -2 if the labeller does not know the language."""
     texts = pc.fill_null(texts, "")
     words, plain, short = _word_shares(texts)
     chars = np.maximum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), 1)
@@ -86,20 +151,18 @@ def label(texts: pa.Array) -> dict[str, np.ndarray]:
         vote(words < 10, words > 40),
     ]
     insults = [rf"\b(?:{'|'.join(terms)})\b" for terms in INSULTS.values()]
-    abuse = [pc.match_substring_regex(texts, terms, ignore_case=True).to_numpy(zero_copy_only=False).astype(int) for terms in insults]
+    languages = np.array(langs.to_pylist(), object)
+    silent = np.where([lang in (None, "en") for lang in languages], 0, -2)
+    abuse = [np.where(pc.match_substring_regex(texts, terms, ignore_case=True).to_numpy(zero_copy_only=False), 1, silent) for terms in insults]
+    abuse.append(_learnt_votes(texts, languages, learnt))
     return {"quality": np.stack(quality, 1), "abuse": np.stack(abuse, 1)}
 
 
-def _label_column(texts: pa.Array) -> pa.Array:
-    votes = label(texts)
-    lists = [pa.array(list(rows.astype(np.int32)), pa.list_(pa.int32())) for rows in votes.values()]
-    return pa.StructArray.from_arrays(lists, names=list(votes))
-
-
 def label_probabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Probability of the positive class for each distinct row of votes, which ``counts`` documents share.
 
-    Labellers err independently given the class; silence counts as a vote of its own.
+    Labellers err independently given the class; having no opinion (-1) counts as a vote
+    of its own, a labeller that cannot judge a document (-2) says nothing about it.
     """
     given = votes[:, :, None] == np.array([-1, 0, 1])
     positive = (votes == 1).sum(1) / np.maximum((votes >= 0).sum(1), 1)
@@ -149,16 +212,24 @@ def fit_scorer(features: list[list[int]], labels: np.ndarray) -> np.ndarray:
     return weights
 
 
-def score_documents(docs: DataFrame, training_documents: int = TRAINING_DOCUMENTS, key: str = "doc_id") -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame | None = None, training_documents: int = TRAINING_DOCUMENTS, key: str = "doc_id") -> DataFrame:
     """Per document: the chance of poor ``quality`` and of ``abuse``, and whether it is ``kept`` (both below a half).
 
     The labellers vote on all documents, and only counts of equal votes reach the
     driver.  The scorer is fitted on about ``training_documents`` of either class,
-    drawn by a hash of the key.  A null text is judged like an empty one, repeated
+    drawn by a hash of the key.  Without ``labels`` (the key and ``toxic``, 0 or 1)
+    only English insults are known.  A null text is judged like an empty one, repeated
     rows alike; a target on which all documents agree rejects nothing.
     """
     spark = docs.sparkSession
-    votes = arrow_udf(_label_column, "struct<quality:array<int>,abuse:array<int>>")("text")
+    learnt = learn_abusive_words(docs, labels, key) if labels is not None else {}
+
+    def as_votes(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        votes = label(texts, langs, learnt)
+        lists = [pa.array(list(rows.astype(np.int32)), pa.list_(pa.int32())) for rows in votes.values()]
+        return pa.StructArray.from_arrays(lists, names=list(votes))
+
+    votes = arrow_udf(as_votes, "struct<quality:array<int>,abuse:array<int>>")("text", "lang")
     voted = cut_lineage(spark, docs.select(F.col(key).alias("key"), votes.alias("votes")).select("key", "votes.*"), "weak-votes")
     as_features = arrow_udf(lambda texts: pa.array([text_features(x) for x in texts.to_pylist()], pa.list_(pa.int32())), "array<int>")
     scorers = []
@@ -171,8 +242,8 @@ def score_documents(docs: DataFrame, training_documents: int = TRAINING_DOCUMENT
             scorers.append(np.append(np.zeros(1 << FEATURE_BITS), -10.0))
             continue
         rows = [(row[target], float(chance), min(1.0, float(training_documents / sizes[bool(chance > 0.5)]))) for row, chance in zip(patterns, chances, strict=True)]
-        labels = spark.createDataFrame(rows, f"{target} array<int>, chance double, share double")
-        drawn = voted.join(F.broadcast(labels), target).where(F.pmod(F.xxhash64("key", F.lit(target)), F.lit(1_000_000)) < F.col("share") * 1_000_000)
+        targets = spark.createDataFrame(rows, f"{target} array<int>, chance double, share double")
+        drawn = voted.join(F.broadcast(targets), target).where(F.pmod(F.xxhash64("key", F.lit(target)), F.lit(1_000_000)) < F.col("share") * 1_000_000)
         texts = docs.select(F.col(key).alias("key"), "text").join(F.broadcast(drawn.select("key", "chance")), "key")
         sample = texts.select("chance", as_features("text").alias("features")).toArrow()
         scorers.append(fit_scorer(sample["features"].to_pylist(), sample["chance"].to_numpy()))

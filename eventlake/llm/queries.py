@@ -74,8 +74,8 @@ def corpus_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score every document for poor quality and abuse with a model trained on the corpus itself."""
-    return score_documents(read_table(spark, tables_dir, "documents"))
+    """Score every document for poor quality and abuse with a model trained on the corpus itself and a sample of its labels."""
+    return score_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
 
 
 def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -172,11 +172,13 @@ def test_scores_of_held_out_labels(spark):
 
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
-    rows = quality_classifier.score_documents(docs).join(labels.withColumnRenamed("quality", "good"), "doc_id").toPandas()
+    held_out = labels.where(~quality_classifier.for_learning(F.col("doc_id"))).withColumnRenamed("quality", "good")
+    rows = quality_classifier.score_documents(docs, labels).join(held_out, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
     clean = rows[(rows.good == 1) & (rows.toxic == 0)]
     assert clean.kept.mean() > 0.98
     assert rows[rows.good == 0].kept.mean() < 0.35
-    assert rows[rows.toxic == 1].kept.mean() < 0.5  # about two fifths of these labels are on texts without any insult
+    assert rows[rows.toxic == 1].kept.mean() < 0.1
+    assert rows[(rows.toxic == 1) & (rows.lang != "en")].kept.mean() < 0.15
 
 
 def test_empty_tables(spark, no_docs, docs):
