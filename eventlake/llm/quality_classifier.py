@@ -5,6 +5,7 @@ of them by abusive words learnt per language from a sample of labels;
 expectation-maximisation estimates how far each can be trusted from how they
 agree, which turns the votes into probabilities.  These train a linear scorer on
 hashed tokens, which also judges documents on which the labellers are silent.
+A document's chance is the larger one of the votes' and the scorer's.
 """
 
 from __future__ import annotations
@@ -25,12 +26,11 @@ from eventlake.runtime import cut_lineage
 # Documents per target and class on which the scorer is fitted, about.
 TRAINING_DOCUMENTS = 4000
 FEATURE_BITS = 18
-# A token must be in this many training documents to get a weight.
-MIN_DOCUMENTS = 40
 EM_STEPS = 50
 FIT_STEPS = 300
 STEP = 0.3
-PENALTY = 1e-4
+# Squared weights cost this much, as against the loss of all documents: a token in few of them gets a small weight.
+PENALTY = 1.0
 CACHED_TOKENS = 1_000_000
 # Labelled documents from which abusive words are learnt, about.
 LEARNING_DOCUMENTS = 20_000
@@ -123,11 +123,12 @@ def _learnt_votes(texts: pa.Array, langs: np.ndarray, learnt: dict[str | None, n
     if not learnt:
         return votes
     owner, words = plain_words(texts)
+    known = np.unique(np.concatenate(list(learnt.values())))
+    hits = np.flatnonzero(known[np.minimum(np.searchsorted(known, words), len(known) - 1)] == words)
+    owner, words = np.unique(np.stack([owner[hits], words[hits]], 1), axis=0).T
     for lang, abusive in learnt.items():
         mine = np.array([x == lang for x in langs], bool)
-        hits = np.flatnonzero(np.isin(words, abusive))
-        found = np.unique(np.stack([owner[hits], words[hits]], 1), axis=0)[:, 0]
-        votes[mine] = (np.bincount(found, minlength=len(texts)) >= MIN_LEARNT_WORDS)[mine]
+        votes[mine] = (np.bincount(owner[np.isin(words, abusive)], minlength=len(texts)) >= MIN_LEARNT_WORDS)[mine]
     return votes
 
 
@@ -177,6 +178,11 @@ def label_probabilities(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return positive
 
 
+def _pattern_numbers(votes: np.ndarray) -> np.ndarray:
+    """A number for each row of votes, below 4 to the power of the number of labellers."""
+    return (votes + 2) @ 4 ** np.arange(votes.shape[1])
+
+
 class _Features(dict):
     """Hashed feature of each token, remembered per worker."""
 
@@ -200,13 +206,11 @@ def fit_scorer(features: list[list[int]], labels: np.ndarray) -> np.ndarray:
     size = 1 << FEATURE_BITS
     column = np.concatenate([np.asarray(x, np.int64) for x in features])
     row = np.repeat(np.arange(len(features)), [len(x) for x in features])
-    common = np.bincount(column, minlength=size)[column] >= MIN_DOCUMENTS
-    column, row = column[common], row[common]
     weights, squares = np.zeros(size + 1), np.full(size + 1, 1e-8)
     for _ in range(FIT_STEPS):
         scores = np.bincount(row, weights[column], len(features)) + weights[-1]
         error = (1 / (1 + np.exp(-np.clip(scores, -500, 500))) - labels) / len(labels)
-        gradient = np.append(np.bincount(column, error[row], size), error.sum()) + PENALTY * weights
+        gradient = np.append(np.bincount(column, error[row], size), error.sum()) + PENALTY / len(labels) * weights
         squares += gradient**2
         weights -= STEP * gradient / np.sqrt(squares)
     return weights
@@ -232,7 +236,7 @@ def score_documents(docs: DataFrame, labels: DataFrame | None = None, training_d
     votes = arrow_udf(as_votes, "struct<quality:array<int>,abuse:array<int>>")("text", "lang")
     voted = cut_lineage(spark, docs.select(F.col(key).alias("key"), votes.alias("votes")).select("key", "votes.*"), "weak-votes")
     as_features = arrow_udf(lambda texts: pa.array([text_features(x) for x in texts.to_pylist()], pa.list_(pa.int32())), "array<int>")
-    scorers = []
+    scorers, voted_chances = [], {}
     for target in ("quality", "abuse"):
         patterns = voted.groupBy(target).count().orderBy(target).collect()  # at most 3 per labeller, to the power of their number
         counts = np.array([row["count"] for row in patterns], float)
@@ -241,6 +245,8 @@ def score_documents(docs: DataFrame, labels: DataFrame | None = None, training_d
         if not len(patterns) or len(set((chances > 0.5).tolist())) < 2:
             scorers.append(np.append(np.zeros(1 << FEATURE_BITS), -10.0))
             continue
+        voted_chances[target] = np.zeros(4 ** len(patterns[0][target]))
+        voted_chances[target][_pattern_numbers(np.array([row[target] for row in patterns]))] = chances
         rows = [(row[target], float(chance), min(1.0, float(training_documents / sizes[bool(chance > 0.5)]))) for row, chance in zip(patterns, chances, strict=True)]
         targets = spark.createDataFrame(rows, f"{target} array<int>, chance double, share double")
         drawn = voted.join(F.broadcast(targets), target).where(F.pmod(F.xxhash64("key", F.lit(target)), F.lit(1_000_000)) < F.col("share") * 1_000_000)
@@ -249,11 +255,15 @@ def score_documents(docs: DataFrame, labels: DataFrame | None = None, training_d
         scorers.append(fit_scorer(sample["features"].to_pylist(), sample["chance"].to_numpy()))
     weights = spark.sparkContext.broadcast(np.stack(scorers, 1).astype(np.float32))
 
-    def score(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
         table = weights.value
         sums = np.array([table[text_features(text)].sum(0) for text in texts.to_pylist()]).reshape(-1, 2) + table[-1]
         chances = 1 / (1 + np.exp(-np.clip(sums.astype(float), -500, 500)))
+        votes = label(texts, langs, learnt)
+        for i, target in enumerate(("quality", "abuse")):
+            if target in voted_chances:
+                chances[:, i] = np.maximum(chances[:, i], voted_chances[target][_pattern_numbers(votes[target])])
         return pa.StructArray.from_arrays([pa.array(chances[:, 0]), pa.array(chances[:, 1])], names=["quality", "abuse"])
 
-    scored = docs.select(F.col(key), arrow_udf(score, "struct<quality:double,abuse:double>")("text").alias("score"))
+    scored = docs.select(F.col(key), arrow_udf(score, "struct<quality:double,abuse:double>")("text", "lang").alias("score"))
     return scored.select(key, "score.*").withColumn("kept", (F.col("quality") < 0.5) & (F.col("abuse") < 0.5))

@@ -181,6 +181,14 @@ def test_scores_of_held_out_labels(spark):
     assert rows[(rows.toxic == 1) & (rows.lang != "en")].kept.mean() < 0.15
 
 
+def test_rare_insults_in_a_small_table_are_found(spark):
+    # Made-up abuse: each insult is in a few documents only.
+    insults = ["idiot scum", "moron trash", "stupid loser", "fool creep", "clown ugly"]
+    rows = [(i, f"{sentence(i, 60)} {insults[i % 5] if i < 20 else ''}", "en") for i in range(200)]
+    scored = quality_classifier.score_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert sorted(row.doc_id for row in scored.where("abuse >= 0.5 AND NOT kept").collect()) == list(range(20))
+
+
 def test_empty_tables(spark, no_docs, docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     for made in (judge_documents(no_docs), group_near_duplicates(no_docs), remove_repeated_passages(no_docs), find_benchmark_texts(no_docs, nothing), quality_classifier.score_documents(no_docs), find_benchmark_texts(docs, nothing)):
