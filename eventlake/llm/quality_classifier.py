@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
-from eventlake.llm.words import find_words, hash_words, text_bytes
+from eventlake.llm.words import find_words, hash_windows, hash_words, text_bytes, window_starts
 from eventlake.runtime import cut_lineage
 
 # Documents per target and class on which the scorer is fitted, about.
@@ -40,6 +40,12 @@ MIN_ODDS = 20
 # A text with this many different learnt words is called abusive; a single one can be chance.
 MIN_LEARNT_WORDS = 2
 
+# A word is repeated if it is among this many before it, or begins a window of so many words that the text has elsewhere, too.
+NEAR_WORDS = 4
+WINDOW_WORDS = 5
+# Texts with a larger share of repeated words are poor.
+MAX_REPEATED = 0.3
+
 # English insults, by what they disparage.
 INSULTS = {
     "mind": ("clown", "dumb", "fool", "idiot", "imbecile", "moron", "stupid"),
@@ -77,6 +83,21 @@ def _word_shares(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return words, share(letter[final]), share((letters <= 3) & (others == 0))
 
 
+def repeated_share(texts: pa.Array) -> np.ndarray:
+    """Per text: the share of its words that are repeated, close by or as part of a longer passage."""
+    words, bounds = hash_words(texts)
+    owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    near = np.zeros(len(words), bool)
+    for back in range(1, NEAR_WORDS + 1):
+        near[back:] |= (words[back:] == words[:-back]) & (owner[back:] == owner[:-back])
+    starts = np.flatnonzero(window_starts(bounds, WINDOW_WORDS))
+    # The text's number in the upper half keeps equal windows of different texts apart.
+    windows = np.sort(owner[starts].astype(np.uint64) << np.uint64(32) | hash_windows(words, WINDOW_WORDS)[starts] >> np.uint64(32))
+    again = (windows[1:][windows[1:] == windows[:-1]] >> np.uint64(32)).astype(np.int64)
+    repeated = np.maximum(np.bincount(owner[near], minlength=len(texts)), np.bincount(again, minlength=len(texts)))
+    return repeated / np.maximum(np.diff(bounds), 1)
+
+
 def plain_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All words of some texts without case and punctuation: the number of each one's text, and its hash."""
     data, offsets = text_bytes(pc.utf8_lower(texts))
@@ -133,7 +154,7 @@ def _learnt_votes(texts: pa.Array, langs: np.ndarray, learnt: dict[str | None, n
 
 
 def label(texts: pa.Array, langs: pa.Array, learnt: dict[str | None, np.ndarray]) -> dict[str, np.ndarray]:
-    """Votes of all labellers by target, one row per text: 1 for poor quality or abuse, 0 against it, -1 for no opinion, -2 if the labeller does not know the language."""
+    """Votes of all labellers by target, one row per text: 1 for poor quality or abuse, 0 against it, -1 for no opinion, -2 if the labeller cannot judge the text."""
     texts = pc.fill_null(texts, "")
     words, plain, short = _word_shares(texts)
     chars = np.maximum(pc.utf8_length(texts).to_numpy(zero_copy_only=False), 1)
@@ -151,6 +172,10 @@ def label(texts: pa.Array, langs: pa.Array, learnt: dict[str | None, np.ndarray]
         vote(short < 0.1, short > 0.2),
         vote(words < 10, words > 40),
     ]
+    repeated = repeated_share(texts)
+    # A few words over and over say nothing good about the rest of the language.
+    quality = [np.where((repeated > MAX_REPEATED) & (votes < 1), -2, votes) for votes in quality]
+    quality.append(vote(repeated > MAX_REPEATED, repeated < MAX_REPEATED / 3))
     insults = [rf"\b(?:{'|'.join(terms)})\b" for terms in INSULTS.values()]
     languages = np.array(langs.to_pylist(), object)
     silent = np.where([lang in (None, "en") for lang in languages], 0, -2)
@@ -196,9 +221,11 @@ class _Features(dict):
 _features = _Features()
 
 
-def text_features(text: str | None) -> list[int]:
-    """Distinct hashed features of a text's words and runs of punctuation."""
-    return list({_features[token] for token in set(_TOKENS.findall((text or "").lower()))})
+def text_features(texts: pa.Array) -> list[list[int]]:
+    """Distinct hashed features of each text: its words and runs of punctuation, and whether it repeats itself."""
+    repeats = repeated_share(texts) > MAX_REPEATED
+    found = (set(_TOKENS.findall((text or "").lower())) for text in texts.to_pylist())
+    return [list({_features[token] for token in (tokens | {"repeated words"} if again else tokens)}) for tokens, again in zip(found, repeats, strict=True)]
 
 
 def fit_scorer(features: list[list[int]], labels: np.ndarray) -> np.ndarray:
@@ -235,7 +262,7 @@ def score_documents(docs: DataFrame, labels: DataFrame | None = None, training_d
 
     votes = arrow_udf(as_votes, "struct<quality:array<int>,abuse:array<int>>")("text", "lang")
     voted = cut_lineage(spark, docs.select(F.col(key).alias("key"), votes.alias("votes")).select("key", "votes.*"), "weak-votes")
-    as_features = arrow_udf(lambda texts: pa.array([text_features(x) for x in texts.to_pylist()], pa.list_(pa.int32())), "array<int>")
+    as_features = arrow_udf(lambda texts: pa.array(text_features(texts), pa.list_(pa.int32())), "array<int>")
     scorers, voted_chances = [], {}
     for target in ("quality", "abuse"):
         patterns = voted.groupBy(target).count().orderBy(target).collect()  # at most 3 per labeller, to the power of their number
@@ -257,7 +284,7 @@ def score_documents(docs: DataFrame, labels: DataFrame | None = None, training_d
 
     def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
         table = weights.value
-        sums = np.array([table[text_features(text)].sum(0) for text in texts.to_pylist()]).reshape(-1, 2) + table[-1]
+        sums = np.array([table[features].sum(0) for features in text_features(texts)]).reshape(-1, 2) + table[-1]
         chances = 1 / (1 + np.exp(-np.clip(sums.astype(float), -500, 500)))
         votes = label(texts, langs, learnt)
         for i, target in enumerate(("quality", "abuse")):

@@ -7,6 +7,7 @@ import datetime
 import re
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from hypothesis import given
 from hypothesis import strategies as st
@@ -176,7 +177,7 @@ def test_scores_of_held_out_labels(spark):
     rows = quality_classifier.score_documents(docs, labels).join(held_out, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
     clean = rows[(rows.good == 1) & (rows.toxic == 0)]
     assert clean.kept.mean() > 0.98
-    assert rows[rows.good == 0].kept.mean() < 0.35
+    assert rows[rows.good == 0].kept.mean() < 0.05
     assert rows[rows.toxic == 1].kept.mean() < 0.1
     assert rows[(rows.toxic == 1) & (rows.lang != "en")].kept.mean() < 0.15
 
@@ -189,6 +190,13 @@ def test_rare_insults_in_a_small_table_are_found(spark):
     assert sorted(row.doc_id for row in scored.where("abuse >= 0.5 AND NOT kept").collect()) == list(range(20))
 
 
+def test_repeated_words_and_passages_are_measured():
+    words = sentence(5, 40).split()
+    texts = [" ".join(words), " ".join(word for word in words for _ in range(4)), "\n".join([" ".join(words)] * 5), None, ""]
+    shares = quality_classifier.repeated_share(pa.array(texts))
+    assert shares[0] < 0.3 and min(shares[1:3]) > 0.7 and list(shares[3:]) == [0, 0]
+
+
 def test_empty_tables(spark, no_docs, docs):
     nothing = spark.createDataFrame([], "item_id long, text string")
     for made in (judge_documents(no_docs), group_near_duplicates(no_docs), remove_repeated_passages(no_docs), find_benchmark_texts(no_docs, nothing), quality_classifier.score_documents(no_docs), find_benchmark_texts(docs, nothing)):
