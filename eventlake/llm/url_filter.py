@@ -13,21 +13,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HOST = r"^\s*[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@\s]+)"
-_FIRST_STEP = r"^[^:/?#]+://[^/?#]*/([^/?#]+)"
+_PATH = r"^[^:/?#]+://[^/?#]*/([^?#]+)"
 
 
-def site_of(url: Column) -> Column:
-    """Host (lower case, no final dot) and first path step of an address; both empty where it has none."""
+def site_of(url: Column, depth: int = 1) -> Column:
+    """Host (lower case, no final dot) and the first ``depth`` path steps of an address; both empty where it has none."""
     host = F.regexp_replace(F.lower(F.regexp_extract(url, _HOST, 1)), r"\.+$", "")
-    return F.struct(host.alias("host"), F.lower(F.regexp_extract(url, _FIRST_STEP, 1)).alias("step"))
+    steps = F.slice(F.split(F.lower(F.regexp_extract(url, _PATH, 1)), "/"), 1, depth)
+    return F.struct(host.alias("host"), F.regexp_replace(F.array_join(steps, "/"), "/+$", "").alias("path"))
 
 
 def site_patterns(site: Column) -> Column:
-    """List patterns that cover a site: its host and all parent domains, each also with the first path step."""
+    """List patterns that cover a site: its host and all parent domains, each also with every leading part of the path."""
     labels = F.split(site["host"], r"\.")
     hosts = F.transform(labels, lambda _, i: F.array_join(F.slice(labels, i + 1, F.size(labels)), "."))
-    with_step = F.transform(hosts, lambda host: F.concat_ws("/", host, site["step"]))
-    return F.when(site["step"] == "", hosts).otherwise(F.concat(hosts, with_step))
+    steps = F.split(site["path"], "/")
+    paths = F.transform(steps, lambda _, i: F.array_join(F.slice(steps, 1, i + 1), "/"))
+    with_path = F.flatten(F.transform(hosts, lambda host: F.transform(paths, lambda path: F.concat_ws("/", host, path))))
+    return F.when(site["path"] == "", hosts).otherwise(F.concat(hosts, with_path))
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -47,12 +50,13 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetched: str = "fetched_at") -> DataFrame:
     """Every capture with ``blocked`` and, if so, the ``rule``: the longest pattern in force, its category and first day.
 
-    A pattern is a host, which covers its subdomains, or a host and first path step.
+    A pattern is a host, which covers its subdomains, or a host and the first steps of a path.
     Captures without a usable address or fetch time are not blocked; repeated
     captures stay.  The two new columns replace any of the same name.
     """
     intervals = validity_intervals(entries)
-    keyed = captures.drop("blocked", "rule").withColumn("_site", F.when(F.col(url).isNotNull(), site_of(F.col(url)))).withColumn("_day", F.to_date(fetched))
+    depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
+    keyed = captures.drop("blocked", "rule").withColumn("_site", F.when(F.col(url).isNotNull(), site_of(F.col(url), depth))).withColumn("_day", F.to_date(fetched))
     sites = keyed.where("_site.host <> '' AND _day IS NOT NULL").select("_site", "_day").distinct()
     covered = sites.select("_site", "_day", F.explode(site_patterns(F.col("_site"))).alias("pattern"))
 

@@ -145,11 +145,12 @@ def test_benchmark_texts_in_any_order(spark):
 
 def test_url_lists_apply_on_the_day_of_the_fetch(spark):
     day = datetime.date
-    entries = [("ads", "Bad.example.com", day(2025, 1, 10), True), ("ads", "bad.example.com", day(2025, 2, 1), False), ("spam", "ok.example.com/spam/", day(2025, 1, 1), True), ("ads", None, day(2025, 1, 1), True), ("ads", "x", None, True)]
+    entries = [("ads", "Bad.example.com", day(2025, 1, 10), True), ("ads", "bad.example.com", day(2025, 2, 1), False), ("spam", "ok.example.com/spam/", day(2025, 1, 1), True), ("ads", None, day(2025, 1, 1), True), ("ads", "x", None, True), ("spam", "deep.example.com/a/b", day(2025, 1, 1), True)]
     captures = [
         ("http://bad.example.com/a", "2025-01-09 23:59:59", None), ("https://u:p@www.BAD.example.com:8080", "2025-01-10 00:00:00", "bad.example.com"),
         ("http://bad.example.com", "2025-02-01 00:00:00", None), ("http://ok.example.com/spam/x?y", "2025-03-01 10:00:00", "ok.example.com/spam"),
         ("http://ok.example.com/spammer", "2025-03-01 10:00:00", None), ("http://notbad.example.com/", "2025-01-15 10:00:00", None),
+        ("http://www.deep.example.com/a/b/c", "2025-01-15 10:00:00", "deep.example.com/a/b"), ("http://deep.example.com/a/c", "2025-01-15 10:00:00", None),
         (None, "2025-01-15 10:00:00", None), ("http://bad.example.com", None, None), ("no address", "2025-01-15 10:00:00", None),
     ]
     table = spark.createDataFrame([(i, url, time, "own") for i, (url, time, _) in enumerate(captures * 2)], "page_id long, url string, fetched_at string, rule string")
