@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.llm.decontamination import find_benchmark_texts
+from eventlake.llm.main_text import extract_main_text
 from eventlake.llm.packing import pack_documents
 from eventlake.llm.personal_data import PATTERN_KINDS, personal_data
 from eventlake.llm.quality_classifier import score_documents
@@ -82,3 +83,8 @@ def corpus_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group documents whose SimHash fingerprints differ in three bits or fewer, directly or through others."""
     groups = group_near_duplicates(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every crawled page, with its length."""
+    return extract_main_text(read_table(spark, tables_dir, "pages")).select("page_id", "url", "text", "n_chars")

@@ -139,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
                 ("shard", pa.int32()), ("start", pa.int64()), ("n_tokens", pa.int64()), ("first_symbol", pa.int64()),
                 ("keys", pa.list_(batch.schema.field(0).type)), ("begins", pa.list_(pa.int64())),
                 ("rules", pa.binary()), ("rule_lengths", pa.binary()), ("symbols", pa.binary()),
-            ])
+            ])
             for at in range(0, len(batch), 500):
                 part = batch.slice(at, 500)
                 ids, bounds = coder.encode(part.column(1), end_id)

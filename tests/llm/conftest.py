@@ -26,7 +26,7 @@ def texts() -> list[str | None]:
         None, "", " \n\t ", "one", "two words", passage, passage, f"{sentence(1, 50)} {passage}\n{sentence(2, 40)}",
         sentence(3, 200), sentence(3, 200).replace("ba", "bo", 1), long, "x" * 5000, "same line here\nsame line here\n\nsame line here",
         f"{sentence(4, 40)}\n{sentence(4, 40)}", "Señor 𝄞 日本語 it's\x1c <|endoftext|>\r\nend  ", *(sentence(i, 80) for i in range(20, 40)),
-    ]
+    ]
 
 
 @pytest.fixture(scope="session")

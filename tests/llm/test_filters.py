@@ -152,7 +152,7 @@ def test_url_lists_apply_on_the_day_of_the_fetch(spark):
         ("http://ok.example.com/spammer", "2025-03-01 10:00:00", None), ("http://notbad.example.com/", "2025-01-15 10:00:00", None),
         ("http://www.deep.example.com/a/b/c", "2025-01-15 10:00:00", "deep.example.com/a/b"), ("http://deep.example.com/a/c", "2025-01-15 10:00:00", None),
         (None, "2025-01-15 10:00:00", None), ("http://bad.example.com", None, None), ("no address", "2025-01-15 10:00:00", None),
-    ]
+    ]
     table = spark.createDataFrame([(i, url, time, "own") for i, (url, time, _) in enumerate(captures * 2)], "page_id long, url string, fetched_at string, rule string")
     lists = spark.createDataFrame(entries, "category string, pattern string, day date, listed boolean")
     rows = sorted(filter_urls(table.withColumn("fetched_at", F.to_timestamp("fetched_at")), lists).select("page_id", "blocked", "rule.pattern").collect())
