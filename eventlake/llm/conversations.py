@@ -16,7 +16,8 @@ whole segments take the place of rows.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 from hashlib import sha256
 
 import pyarrow as pa
@@ -29,6 +30,11 @@ from eventlake.runtime import cut_lineage
 
 # Rows of one conversation that a task repairs at a time.
 SEGMENT_ROWS = 20_000
+# Repaired rows that leave a task at a time.
+BATCH_ROWS = 2_000
+
+ORDER = ["turn", "role", "text"]
+MADE = ["key", "place", "turn", "role", "text", "edit", "fault", "old_role"]
 
 COSTS = {"K": 0, "R": 3, "D": 4, "I": 3}  # keep, give another role, delete, insert
 TRUNCATED_COST = 3  # for every truncated row that stays
@@ -105,7 +111,7 @@ def crossings(steps: list[Step], enter: int, leave: int) -> list[int]:
     return crossings(steps[:middle], enter, state) + crossings(steps[middle:], state, leave)
 
 
-def _faults(roles: list[str], texts: list[str], seen: list[bool]) -> Iterator[str | None]:
+def _faults(roles: Sequence[str], texts: Sequence[str], seen: Sequence[bool]) -> Iterator[str | None]:
     """The first fault of every row; ``seen``: its role and text occur in an earlier segment."""
     earlier = set()
     for role, text, before in zip(roles, texts, seen, strict=True):
@@ -114,21 +120,16 @@ def _faults(roles: list[str], texts: list[str], seen: list[bool]) -> Iterator[st
         earlier.add((role, text))
 
 
-def _in_order(rows: pa.Table) -> pa.Table:
-    keys = [(name, "ascending") for name in ("turn", "role", "text")]
-    return rows.take(pc.sort_indices(rows, sort_keys=keys, null_placement="at_start"))
-
-
-def _steps(rows: pa.Table) -> tuple[list[Step], list[str | None]]:
-    """The steps of a segment's rows in order, and their faults."""
-    roles = rows["role"].to_pylist()
-    faults = list(_faults(roles, rows["text"].to_pylist(), rows["seen"].to_pylist()))
+def _steps(roles: Sequence[str], texts: Sequence[str], seen: Sequence[bool]) -> tuple[list[Step], list[str | None]]:
+    """The steps of a segment's rows, and their faults."""
+    faults = list(_faults(roles, texts, seen))
     return [_row_step(role[:1], fault) for role, fault in zip(roles, faults, strict=True)], faults
 
 
 def _segment_step(rows: pa.Table) -> pa.Table:
     """A whole segment as one step."""
-    steps, _ = _steps(_in_order(rows))
+    rows = rows.take(pc.sort_indices(rows, sort_keys=[(name, "ascending") for name in ORDER], null_placement="at_start"))
+    steps, _ = _steps(*(rows[name].to_pylist() for name in ("role", "text", "seen")))
     moves = [[before, after, cost, rank] for before in NEXT for after, (cost, rank) in _forward(steps, before).items()]
     return pa.table({"conv": rows["conv"][:1], "segment": rows["segment"][:1], "moves": [moves]})
 
@@ -147,33 +148,40 @@ def _segment_states(segments: pa.Table) -> pa.Table:
     return pa.table({"conv": segments["conv"], "segment": segments["segment"], "enter": pa.array(enter, pa.int32()), "leave": pa.array(leave, pa.int32())})
 
 
-def _repair(rows: pa.Table) -> pa.Table:
+def _repair(rows: list[tuple]) -> Iterator[tuple]:
     """All rows of a segment, and the inserted ones, with their edits."""
-    rows = _in_order(rows)
-    steps, faults = _steps(rows)
-    state, leave = rows["enter"][0].as_py(), rows["leave"][0].as_py()
-    turns, roles, texts = (rows[name].to_pylist() for name in ("turn", "role", "text"))
-    if leave == END:
+    convs, segments, turns, roles, texts, seen, enter, leave = zip(*rows, strict=True)
+    steps, faults = _steps(roles, texts, seen)
+    if leave[0] == END:
         steps.append(END_STEP)
-    made = []
-    for i, after in enumerate(crossings(steps, state, leave)):
+    state, place = enter[0], segments[0] << 32
+    for i, after in enumerate(crossings(steps, state, leave[0])):
         edits = next(order for reached, _, order in steps[i][state] if reached == after)
-        count = edits.count("I")
-        made += [(None, ROLES[inserted], "", "I", None, None) for inserted in _inserted(state, count)[1:]]
+        for inserted in _inserted(state, edits.count("I"))[1:]:
+            yield convs[0], place, None, ROLES[inserted], "", "I", None, None
+            place += 1
         if i < len(rows):
-            role = ROLES[after] if edits[-1] == "R" else roles[i]
-            made.append((turns[i], role, texts[i], edits[-1], faults[i], roles[i]))
+            yield convs[0], place, turns[i], ROLES[after] if edits[-1] == "R" else roles[i], texts[i], edits[-1], faults[i], roles[i]
+            place += 1
         state = after
-    columns = [pa.array(column, kind) for column, kind in zip(zip(*made, strict=True), [rows.schema.field("turn").type, *[pa.string()] * 5], strict=True)]
-    first = rows["segment"][0].as_py() << 32
-    places = pa.array(range(first, first + len(made)), pa.int64())
-    return pa.table([pa.repeat(rows["conv"][0], len(made)), places, *columns], ["conv", "place", "turn", "role", "text", "edit", "fault", "old_role"])
+
+
+def _repair_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Repair segments whose rows follow each other in order, one at a time."""
+    first = next(batches, None)
+    if first is None:
+        return
+    kinds = [first.schema.field("key").type, pa.int64(), first.schema.field("turn").type, *[pa.string()] * 5]
+    rows = itertools.chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns), strict=True) for batch in itertools.chain([first], batches))
+    repaired = (row for _, segment in itertools.groupby(rows, lambda row: row[:2]) for row in _repair(list(segment)))
+    while made := list(itertools.islice(repaired, BATCH_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*made, strict=True), kinds, strict=True)], MADE)
 
 
 def _cut(rows: DataFrame, long: DataFrame, segment_rows: int) -> DataFrame:
     """The rows of very long conversations with their segment, its first and last state, and whether an earlier segment has the same message."""
     spark = rows.sparkSession
-    placed = with_positions(rows.join(long, "conv", "left_semi"), "conv", "turn", "role", "text")
+    placed = with_positions(rows.join(long, "conv", "left_semi"), "conv", *ORDER)
     firsts = placed.groupBy("conv").agg(F.min("position").alias("first"))
     placed = placed.join(firsts, "conv").withColumn("segment", F.floor((F.col("position") - F.col("first")) / segment_rows)).drop("position", "first")
     message = ["conv", "role", F.xxhash64("text").alias("hash"), F.sha2("text", 256).alias("digest")]
@@ -206,11 +214,11 @@ def repair_conversations(messages: DataFrame, key: str = "conv_id", segment_rows
         parts = rows.withColumns(whole)
     else:
         parts = rows.join(long, "conv", "left_anti").withColumns(whole).unionByName(_cut(rows, long, segment_rows))
-    conv, turn = (rows.schema[name].dataType.simpleString() for name in ("conv", "turn"))
-    made = parts.groupBy("conv", "segment").applyInArrow(
-        _repair, f"conv {conv}, place long, turn {turn}, role string, text string, edit string, fault string, old_role string"
-    )
-    return made.select(F.col("conv.key").alias(key), *made.columns[1:])
+    parts = parts.select("conv.key", "segment", *ORDER, "seen", "enter", "leave")
+    parts = parts.repartition("key", "segment").sortWithinPartitions("key", "segment", *ORDER)
+    kinds = [parts.schema["key"].dataType.simpleString(), "long", parts.schema["turn"].dataType.simpleString(), *["string"] * 5]
+    made = parts.mapInArrow(_repair_all, ", ".join(map(" ".join, zip(MADE, kinds, strict=True))))
+    return made.withColumnRenamed("key", key)
 
 
 def summarise_repairs(repaired: DataFrame, key: str = "conv_id") -> DataFrame:
