@@ -8,12 +8,16 @@ are external: their files live at an explicit location (any Hadoop URI).
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from eventlake.schema import RAW_SCHEMA, SILVER_SCHEMA, ddl_columns
 
+# The folder name of a null partition value.
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
 
 def create_namespace(spark: SparkSession, name: str = "raw") -> None:
     """Create a database if it does not exist; safe to repeat."""
@@ -48,6 +52,19 @@ def create_event_table(spark: SparkSession, table: str, location: str, fmt: str
     create_table(spark, table, RAW_SCHEMA, ("topic", "date"), location, fmt)
 
 
+def partition_spec(folder: str) -> str:
+    """The SQL partition that a folder such as ``topic=item_viewed/date=2025-03-01`` holds."""
+    values = dict(part.split("=", 1) for part in folder.split("/"))
+    texts = {name: unquote(value).replace("\\", "\\\\").replace("'", "\\'") for name, value in values.items()}
+    return ", ".join(f"`{name}` = " + ("NULL" if text == NULL_FOLDER else f"'{text}'") for name, text in texts.items())
+
+
+def add_partitions(spark: SparkSession, table: str, folders: Iterable[str]) -> None:
+    """Make partition folders below a table's location part of it, in one change of the catalog."""
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({partition_spec(folder)})" for folder in sorted(folders)))
+    spark.catalog.refreshTable(table)
+
+
 def declare_existing_events(spark: SparkSession, table: str, location: str) -> None:
     """Declare the raw event table over partition folders that already exist, without touching their files.
 

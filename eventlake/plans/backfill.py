@@ -20,7 +20,7 @@ from eventlake.operators.produce import (
     to_topic_messages,
 )
 from eventlake.runtime import new_run_dir, read_table, run_tag
-from eventlake.streaming.ingest import IngestTarget, run_to_end, start_ingest
+from eventlake.streaming.ingest import IngestTarget, landed_table, run_to_end, start_ingest
 
 
 def load_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,4 +75,4 @@ def replay_backfill_through_ingest(spark: SparkSession, tables_dir: str) -> Data
         table=f"raw.backfill_events_{run_tag(run)}", location=f"{run}/raw-events", checkpoint=f"{run}/checkpoint"
     )
     run_to_end(start_ingest(spark, store, target, drain=True))
-    return spark.table(target.table)
+    return landed_table(spark, target)

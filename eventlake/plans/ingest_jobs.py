@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from eventlake.operators.catalog import create_event_table
 from eventlake.operators.ingest import records_to_raw
 from eventlake.operators.sinks import append_table, file_layout
-from eventlake.runtime import new_run_dir, read_table, run_tag, session_conf
+from eventlake.runtime import new_run_dir, read_table, run_tag
 from eventlake.sources.text import read_text_messages
 from eventlake.sources.topics import record_log
-from eventlake.streaming.ingest import IngestTarget, batch_row_counts, run_to_end, start_ingest
+from eventlake.streaming.ingest import IngestTarget, batch_row_counts, landed_table, run_to_end, start_ingest
 
 
 def new_target(spark: SparkSession, purpose: str) -> IngestTarget:
@@ -32,14 +32,14 @@ def ingest_topic_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = new_target(spark, "ingest")
     floors = read_table(spark, tables_dir, "start_offsets")
     run_to_end(start_ingest(spark, target=target, start_offsets=floors, drain=True, **record_log(spark, tables_dir)))
-    return spark.table(target.table)
+    return landed_table(spark, target)
 
 
 def ingest_all_records_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain every retained record of the item topics from the earliest offset into the raw table."""
     target = new_target(spark, "backfill-ingest")
     run_to_end(start_ingest(spark, target=target, drain=True, **record_log(spark, tables_dir)))
-    return spark.table(target.table)
+    return landed_table(spark, target)
 
 
 def raw_file_layout(spark: SparkSession, tables_dir: str, max_records_per_file: int = 1000) -> DataFrame:
@@ -47,7 +47,7 @@ def raw_file_layout(spark: SparkSession, tables_dir: str, max_records_per_file:
     target = new_target(spark, "layout")
     query = start_ingest(spark, target=target, drain=True, max_records_per_file=max_records_per_file, **record_log(spark, tables_dir))
     run_to_end(query)
-    return file_layout(spark.table(target.table)).select("topic", "date", "rows", "files", "max_file_rows")
+    return file_layout(landed_table(spark, target)).select("topic", "date", "rows", "files", "max_file_rows")
 
 
 def ingest_with_batch_counts(
@@ -58,13 +58,8 @@ def ingest_with_batch_counts(
     max_files_per_trigger: int = 1,
 ) -> DataFrame:
     """Drain a topic store file by file and report the rows each non-empty micro-batch wrote."""
-    # The progress of every batch is kept: a drained store has no more batches than files.
-    with session_conf(spark, "spark.sql.streaming.numRecentProgressUpdates", str(2**31 - 1)):
-        query = run_to_end(
-            start_ingest(spark, store_path, target, start_offsets=start_offsets, drain=True, max_files_per_trigger=max_files_per_trigger)
-        )
-    counts = batch_row_counts(query)
-    return spark.createDataFrame(counts, "batch_id bigint, rows bigint")
+    run_to_end(start_ingest(spark, store_path, target, start_offsets=start_offsets, drain=True, max_files_per_trigger=max_files_per_trigger))
+    return batch_row_counts(spark, target)
 
 
 def land_text_messages(

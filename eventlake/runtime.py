@@ -82,6 +82,41 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return files.exists(target)
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it doesn't exist."""
+    files, target = _file_system(spark, path)
+    return sorted(entry.getPath().getName() for entry in files.listStatus(target) if entry.isDirectory()) if files.exists(target) else []
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> set[str]:
+    """Move the data files below one folder to the same places below another; returns those places.
+
+    Files keep their names, so a move that was interrupted can be repeated.
+    """
+    files, root = _file_system(spark, source)
+    path_of, places, folders = spark._jvm.org.apache.hadoop.fs.Path, set(), [""]
+    while folders and files.exists(root):
+        place = folders.pop()
+        for entry in files.listStatus(path_of(f"{source}/{place}")):
+            name = entry.getPath().getName()
+            if entry.isDirectory():
+                folders.append(f"{place}/{name}")
+            elif not name.startswith(("_", ".")):
+                if place not in places:
+                    files.mkdirs(path_of(f"{target}{place}"))
+                    places.add(place)
+                moved = path_of(f"{target}{place}/{name}")
+                if not files.rename(entry.getPath(), moved) and not files.exists(moved):
+                    raise OSError(f"could not move {entry.getPath()} to {target}{place}")
+    return {place.strip("/") for place in places}
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself."""
+    files, target = _file_system(spark, path)
+    files.delete(target, True)
+
+
 def cut_lineage(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     """Materialise a DataFrame as Parquet under the shared root and read it back.
 

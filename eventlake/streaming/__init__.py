@@ -3,8 +3,6 @@
 from eventlake.streaming.ingest import (
     IngestTarget,
     batch_row_counts,
-    count_batch_rows,
-    raw_event_stream,
     run_to_end,
     saved_floors,
     start_ingest,
@@ -15,9 +13,7 @@ __all__ = [
     "IngestTarget",
     "batch_row_counts",
     "checkpoint_resume",
-    "count_batch_rows",
     "micro_batch_sink",
-    "raw_event_stream",
     "run_to_end",
     "saved_floors",
     "skip_empty_batch",

@@ -1,21 +1,21 @@
 """The streaming ingest job: topic records to the raw event table.
 
-Plan per micro-batch: subscribe (whole-name pattern) -> drop records delivered
-twice at one position (watermarked state) -> apply saved start floors
-(broadcast, size-checked) -> decode, parse, flatten, date -> append.
-
-The sink is Spark's file sink on the table's location.  It commits each batch
-in its ``_spark_metadata`` log together with the checkpoint, so a batch that is
-replayed after a crash is not appended twice, and readers only see committed
-files.  Rows are clustered by topic, date and a salt before the write, so a
-directory gets a few files per batch rather than one per task; the file cap
-bounds file size.  The row count of each batch is taken with ``observe``
-during the write, so every batch reads its source once.
+Each micro-batch is subscribed (whole-name pattern), stripped of records that have
+landed before, reduced to one record per broker position, cut at the saved start
+floors, parsed, dated and landed (see :mod:`eventlake.streaming.landing`).  A batch
+that is replayed after a crash, a restart on a new checkpoint and a copy of a record
+that is read weeks later add nothing, and other jobs may land rows in the same table.
+
+Rows are clustered by topic, date and block of broker positions before the write,
+so a directory gets a few files per batch rather than one per task; the file cap
+bounds file size.  Rows are counted as they are written, so every batch reads its
+source once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,19 +24,27 @@ from pyspark.sql.streaming import StreamingQuery
 from eventlake.operators.catalog import create_event_table
 from eventlake.operators.ingest import records_to_raw
 from eventlake.operators.sinks import DEFAULT_COMPRESSION, DEFAULT_MAX_RECORDS_PER_FILE, file_options
-from eventlake.runtime import is_complete
+from eventlake.runtime import child_folders, is_complete
 from eventlake.schema import RAW_PARTITION_COLUMNS, SUBSCRIBE_PATTERN
 from eventlake.sources.topics import (
-    distinct_records_stream,
+    distinct_records,
     kafka_stream_options,
     read_kafka_stream,
     read_topic_stream,
     start_from_offsets,
     subscribe_topic_pattern,
 )
-from eventlake.streaming.sinks import OFFSETS_PER_WRITER, checkpoint_resume, cluster_for_write, position_block, trigger_stream
+from eventlake.streaming.landing import TableWriter, without_landed
+from eventlake.streaming.sinks import (
+    OFFSETS_PER_WRITER,
+    BatchWriter,
+    checkpoint_resume,
+    cluster_for_write,
+    micro_batch_sink,
+    position_block,
+    trigger_stream,
+)
 
-ROWS_METRIC = "rows_written"
 FLOOR_SCHEMA = "topic string, partition int, offset bigint"
 
 
@@ -64,34 +72,36 @@ def saved_floors(spark: SparkSession, checkpoint: str, start_offsets: DataFrame
     return spark.read.schema(FLOOR_SCHEMA).parquet(path)
 
 
-def count_batch_rows(df: DataFrame, name: str = ROWS_METRIC) -> DataFrame:
-    """Count rows as they pass, reported per micro-batch in the query's progress."""
-    return df.observe(name, F.count(F.lit(1)).alias("rows"))
+def _counts_folder(checkpoint: str) -> str:
+    return f"{checkpoint.rstrip('/')}.rows"
 
 
-def raw_event_stream(
-    records: DataFrame,
-    floors: DataFrame | None = None,
-    pattern: str = SUBSCRIBE_PATTERN,
-    dedup_delay: str | None = "1 hour",
-    offsets_per_writer: int | None = OFFSETS_PER_WRITER,
-) -> DataFrame:
-    """Raw event rows from a stream of topic records (subscribe, dedup positions, floors, parse).
-
-    With ``offsets_per_writer`` the rows are clustered by (topic, date) and block
-    of broker positions before the sink: a small topic-day gets one file per
-    batch instead of one per task, and a large one is written by many tasks.  ``dedup_delay=None``
-    skips the position deduplication, for sources (like Kafka) that never
-    deliver one position twice within a query.
-    """
-    taken = subscribe_topic_pattern(records, pattern)
-    if dedup_delay:
-        taken = distinct_records_stream(taken, dedup_delay)
-    taken = start_from_offsets(taken, floors)
-    if not offsets_per_writer:
-        return records_to_raw(taken)
-    raw = records_to_raw(taken, keep=("partition", "offset"))
-    return cluster_for_write(raw, RAW_PARTITION_COLUMNS, position_block(offsets_per_writer)).drop("partition", "offset")
+def land_batches(
+    spark: SparkSession,
+    target: IngestTarget,
+    floors: DataFrame | None,
+    options: dict[str, str],
+    fmt: str = "parquet",
+    offsets_per_writer: int = OFFSETS_PER_WRITER,
+) -> BatchWriter:
+    """A ``foreachBatch`` function that lands topic records in the raw table and notes how many rows each batch added."""
+    # The checkpoint tells one ingest query from another.
+    name = f"ingest-{sha256(target.checkpoint.encode()).hexdigest()[:12]}"
+    writer = TableWriter(spark, target.table, target.location, name, fmt)
+
+    floors = None if floors is None or floors.isEmpty() else floors
+
+    def land(records: DataFrame, batch_id: int) -> None:
+        def rows(landed: DataFrame | None) -> DataFrame:
+            taken = start_from_offsets(distinct_records(without_landed(records, landed)), floors)
+            raw = records_to_raw(taken, keep=("partition", "offset"))
+            return cluster_for_write(raw, RAW_PARTITION_COLUMNS, position_block(offsets_per_writer))
+
+        if n_rows := writer.land_records(rows, batch_id, options):
+            count = spark.range(1).select(F.lit(n_rows).cast("long").alias("rows"))
+            count.write.mode("overwrite").parquet(f"{_counts_folder(target.checkpoint)}/batch_id={batch_id}")
+
+    return land
 
 
 def start_ingest(
@@ -106,25 +116,19 @@ def start_ingest(
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     compression: str = DEFAULT_COMPRESSION,
     pattern: str = SUBSCRIBE_PATTERN,
-    dedup_delay: str = "1 hour",
-    offsets_per_writer: int | None = OFFSETS_PER_WRITER,
+    fmt: str = "parquet",
+    offsets_per_writer: int = OFFSETS_PER_WRITER,
 ) -> StreamingQuery:
     """Start the ingest stream into ``target`` and return the running query.
 
     ``drain=True`` reads everything available at start and then stops
     (a bounded backfill or first load); otherwise a batch runs every ``interval``.
+    ``fmt`` is the file format of a new table, such as ``orc``.
     """
-    create_event_table(spark, target.table, target.location)
-    floors = saved_floors(spark, target.checkpoint, start_offsets)
     records = read_topic_stream(spark, path, glob=glob, max_files_per_trigger=max_files_per_trigger)
-    rows = count_batch_rows(raw_event_stream(records, floors, pattern, dedup_delay, offsets_per_writer))
-    writer = (
-        rows.writeStream.outputMode("append")
-        .partitionBy(*RAW_PARTITION_COLUMNS)
-        .options(**file_options(max_records_per_file, compression))
-    )
-    writer = trigger_stream(checkpoint_resume(writer, target.checkpoint), interval, drain)
-    return writer.toTable(target.table)
+    floors = saved_floors(spark, target.checkpoint, start_offsets)
+    options = file_options(max_records_per_file, compression)
+    return _start(spark, subscribe_topic_pattern(records, pattern), target, floors, drain, interval, options, fmt, offsets_per_writer)
 
 
 def start_kafka_ingest(
@@ -137,7 +141,8 @@ def start_kafka_ingest(
     max_offsets_per_trigger: int | None = None,
     max_records_per_file: int = DEFAULT_MAX_RECORDS_PER_FILE,
     compression: str = DEFAULT_COMPRESSION,
-    offsets_per_writer: int | None = OFFSETS_PER_WRITER,
+    fmt: str = "parquet",
+    offsets_per_writer: int = OFFSETS_PER_WRITER,
 ) -> StreamingQuery:
     """The same ingest from a Kafka broker.
 
@@ -145,21 +150,34 @@ def start_kafka_ingest(
     floors filter what it lands (Kafka's per-partition starting offsets would
     have to name every partition of every matching topic).  ``drain`` also reads
     from the earliest offset, and stops once it has all retained records.
-    Otherwise a first start begins at the latest offset.  Kafka delivers each offset once per query,
-    so positions are not deduplicated.
+    Otherwise a first start begins at the latest offset.
     """
-    create_event_table(spark, target.table, target.location)
     floors = saved_floors(spark, target.checkpoint, start_offsets) if start_offsets is not None else None
     starting = "earliest" if drain or floors is not None else "latest"
     options = kafka_stream_options(bootstrap_servers, starting=starting, max_offsets_per_trigger=max_offsets_per_trigger)
-    records = read_kafka_stream(spark, options)
-    rows = count_batch_rows(raw_event_stream(records, floors, SUBSCRIBE_PATTERN, None, offsets_per_writer))
-    writer = (
-        rows.writeStream.outputMode("append")
-        .partitionBy(*RAW_PARTITION_COLUMNS)
-        .options(**file_options(max_records_per_file, compression))
-    )
-    return trigger_stream(checkpoint_resume(writer, target.checkpoint), interval, drain).toTable(target.table)
+    records = subscribe_topic_pattern(read_kafka_stream(spark, options))
+    return _start(spark, records, target, floors, drain, interval, file_options(max_records_per_file, compression), fmt, offsets_per_writer)
+
+
+def _start(
+    spark: SparkSession,
+    records: DataFrame,
+    target: IngestTarget,
+    floors: DataFrame | None,
+    drain: bool,
+    interval: str,
+    options: dict[str, str],
+    fmt: str,
+    offsets_per_writer: int,
+) -> StreamingQuery:
+    writer = micro_batch_sink(records, land_batches(spark, target, floors, options, fmt, offsets_per_writer))
+    return trigger_stream(checkpoint_resume(writer, target.checkpoint), interval, drain).start()
+
+
+def landed_table(spark: SparkSession, target: IngestTarget) -> DataFrame:
+    """The raw table; it is declared first if no batch had a row yet."""
+    create_event_table(spark, target.table, target.location)
+    return spark.table(target.table)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -170,11 +188,9 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def batch_row_counts(query: StreamingQuery, name: str = ROWS_METRIC) -> list[tuple[int, int]]:
-    """(batch id, rows written) of each non-empty micro-batch the query reported."""
-    out = {}
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get(name) if progress.observedMetrics else None
-        if metrics is not None and metrics["rows"] > 0:
-            out[progress.batchId] = int(metrics["rows"])
-    return sorted(out.items())
+def batch_row_counts(spark: SparkSession, target: IngestTarget) -> DataFrame:
+    """``batch_id`` and ``rows`` of every micro-batch that landed rows, over all runs on the target's checkpoint."""
+    folder = _counts_folder(target.checkpoint)
+    if not child_folders(spark, folder):
+        return spark.createDataFrame([], "batch_id bigint, rows bigint")
+    return spark.read.parquet(folder).select(F.col("batch_id").cast("bigint"), "rows")

@@ -58,16 +58,18 @@ def test_stream_equals_batch_and_restart_lands_each_record_once(spark, tmp_path)
     cutoff = F.lit("2025-03-16 00:00:00+00:00").cast("timestamp")
     records.filter(F.col("timestamp") < cutoff).coalesce(1).write.parquet(store, mode="append")
     target = _target(tmp_path, "resume")
-    q1 = run_to_end(start_ingest(spark, store, target, start_offsets=floors, drain=True))
+    run_to_end(start_ingest(spark, store, target, start_offsets=floors, drain=True))
     first = spark.table(target.table).count()
+    ids1 = [row.batch_id for row in batch_row_counts(spark, target).collect()]
     records.filter(F.col("timestamp") >= cutoff).coalesce(1).write.parquet(store, mode="append")
     # Floors given on restart are ignored: the checkpoint (and the floors saved with it) decide.
-    q2 = run_to_end(start_ingest(spark, store, target, start_offsets=None, drain=True))
+    run_to_end(start_ingest(spark, store, target, start_offsets=None, drain=True))
     landed = spark.table(target.table)
     assert 0 < first < landed.count()
     assert _rows(landed) == _rows(_batch_raw(spark, folder))
-    ids1 = [b for b, _ in batch_row_counts(q1)]
-    ids2 = [b for b, _ in batch_row_counts(q2)]
+    counts = batch_row_counts(spark, target).collect()
+    assert sum(row.rows for row in counts) == landed.count()
+    ids2 = [row.batch_id for row in counts if row.batch_id not in ids1]
     assert ids2 and min(ids2) > max(ids1)
     # A third run with no new input lands nothing more.
     run_to_end(start_ingest(spark, store, target, drain=True))
@@ -92,8 +94,8 @@ def test_empty_batch_writes_nothing(spark, tmp_path):
     store = str(tmp_path / "store")
     read_table(spark, folder, "topic_records").filter("topic = 'audit_item_log'").coalesce(1).write.parquet(store)
     target = _target(tmp_path, "empty")
-    query = run_to_end(start_ingest(spark, store, target, drain=True))
-    assert batch_row_counts(query) == []
+    run_to_end(start_ingest(spark, store, target, drain=True))
+    assert batch_row_counts(spark, target).collect() == [] and not spark.catalog.tableExists(target.table)
     assert not glob.glob(f"{target.location}/topic=*")
 
 
