@@ -36,9 +36,20 @@ def decode_value(value: Column | str = "value") -> Column:
     return _col(value).cast("string")
 
 
+# An object with at most one object in it and no other braces: nothing can follow it unseen.
+_PLAIN_OBJECT = r'\A\s*\{[^{}\\]*(\w"\s*:\s*\{[^{}\\]*\}[^{}\\]*)?\}\s*\z'
+
+
 def whole_text(text: Column | str) -> Column:
-    """The text if it ends with a closing brace, else null: the parser would accept an object followed by anything."""
-    return F.when(_col(text).rlike(r"\}\s*\z"), _col(text))
+    """The text if it can be a single JSON object, else null: the parser would accept an object followed by anything.
+
+    Where braces leave that open, the text must also be one element of an array
+    and the value of a field.
+    """
+    text = _col(text)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", JSON_OPTIONS)
+    value = F.from_json(F.concat(F.lit('{"e":'), text, F.lit("}")), "struct<e: map<string,string>>", JSON_OPTIONS)["e"]
+    return F.when(text.rlike(_PLAIN_OBJECT) | text.rlike(r"\}\s*\z") & (F.size(elements) == 1) & value.isNotNull(), text)
 
 
 def parse_event(text: Column | str) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import contextlib
 from collections.abc import Iterable, Iterator
-from urllib.parse import unquote
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -68,9 +68,13 @@ def add_partitions(spark: SparkSession, table: str, folders: Iterable[str]) -> N
 def declare_existing_events(spark: SparkSession, table: str, location: str) -> None:
     """Declare the raw event table over partition folders that already exist, without touching their files.
 
-    Running it again also takes up the folders that were added since.
+    Running it again also takes up the folders that were added since.  A table of
+    this name at another location is an error.
     """
     create_event_table(spark, table, location)
+    known = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    if urlsplit(known).path.rstrip("/") != urlsplit(location).path.rstrip("/"):
+        raise ValueError(f"{table} is declared at {known}, not at {location}")
     spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
 
 

@@ -54,6 +54,8 @@ def test_existing_partition_folders_show_their_rows(spark, tmp_path):
     land("2025-03-02")
     declare_existing_events(spark, table, str(path))
     assert spark.table(table).count() == 9
+    with pytest.raises(ValueError, match="is declared at"):
+        declare_existing_events(spark, table, str(tmp_path / "elsewhere"))
     spark.sql(f"DROP TABLE {table}")
     assert len(files()) > len(before)
 

@@ -6,7 +6,7 @@ import pytest
 from conftest import data_dir
 from pyspark.sql import functions as F
 
-from eventlake.functions.messages import parse_event
+from eventlake.functions.messages import is_json_object, parse_event
 from eventlake.functions.timestamps import text_date
 from eventlake.operators.produce import publish_by_topic
 from eventlake.operators.validate import with_reject_reason
@@ -70,6 +70,12 @@ def test_text_after_an_object_or_a_date_is_not_accepted(spark):
     texts = ['{"event_id":"a"} junk', '{"event_id":"a"}', ' {"event_id":"a"} \n']
     rows = spark.createDataFrame([(text,) for text in texts], "text string").select(parse_event("text")["event_id"]).collect()
     assert [row[0] for row in rows] == [None, "a", "a"]
+    # Several values that end with a brace, and texts that only look like it.
+    more = ['{"event_id":"a"} {"event_id":"b"}', '{"event_id":"a"},{"event_id":"b"}', '{"event_id":"a"} junk}', '{"event_id":"a"}}', '{"event_id":"a"}] {}',
+            '{"event_id":"{"}}', '{"event_id":":{"}}', '{"event_id":"a"}}, {"b":{"c":1}']
+    whole = ['{"event_id":"} {"}', '{"event_id":"a","payload":{"user_id":1},"client":{"os":"x"}}', '{"event_id":"\\"}{"}', '{"payload":{"user_id":1}}', "{}"]
+    rows = spark.createDataFrame([(text,) for text in more + whole], "text string").select(parse_event("text")["event_id"], is_json_object("text")).collect()
+    assert [tuple(row) for row in rows] == [(None, False)] * len(more) + [("} {", True), ("a", True), ('"}{', True), (None, True), (None, True)]
     dates = spark.createDataFrame([("2025-03-05\n",), ("2025-03-05",)], "text string").select(text_date("text")).collect()
     assert dates[0][0] is None and str(dates[1][0]) == "2025-03-05"
 
