@@ -10,6 +10,7 @@ A document's chance is the larger one of the votes' and the scorer's.
 
 from __future__ import annotations
 
+import itertools
 import re
 import zlib
 
@@ -62,6 +63,9 @@ _IS_SEPARATOR = np.isin(_BYTES, list(b" \t\n\v\f\r"))
 # Punctuation separates the words that are learnt.
 _PLAIN_BYTES = np.where(_IS_LETTER | np.isin(_BYTES, list(b"_0123456789")), _BYTES, ord(" ")).astype(np.uint8)
 
+# Texts that a worker judges at a time; its memory grows with them.
+TEXTS_AT_ONCE = 500
+
 _TOKENS = re.compile(r"\w+|[^\w\s]+")
 
 
@@ -153,7 +157,7 @@ def _learnt_votes(texts: pa.Array, langs: np.ndarray, learnt: dict[str | None, n
     return votes
 
 
-def label(texts: pa.Array, langs: pa.Array, learnt: dict[str | None, np.ndarray]) -> dict[str, np.ndarray]:
+def label(texts: pa.Array, langs: pa.Array, learnt: dict[str | None, np.ndarray], repeated: np.ndarray | None = None) -> dict[str, np.ndarray]:
     """Votes of all labellers by target, one row per text: 1 for poor quality or abuse, 0 against it, -1 for no opinion, -2 if the labeller cannot judge the text."""
     texts = pc.fill_null(texts, "")
     words, plain, short = _word_shares(texts)
@@ -172,7 +176,7 @@ def label(texts: pa.Array, langs: pa.Array, learnt: dict[str | None, np.ndarray]
         vote(short < 0.1, short > 0.2),
         vote(words < 10, words > 40),
     ]
-    repeated = repeated_share(texts)
+    repeated = repeated_share(texts) if repeated is None else repeated
     # A few words over and over say nothing good about the rest of the language.
     quality = [np.where((repeated > MAX_REPEATED) & (votes < 1), -2, votes) for votes in quality]
     quality.append(vote(repeated > MAX_REPEATED, repeated < MAX_REPEATED / 3))
@@ -221,11 +225,10 @@ class _Features(dict):
 _features = _Features()
 
 
-def text_features(texts: pa.Array) -> list[list[int]]:
+def text_features(texts: pa.Array, repeated: np.ndarray) -> list[list[int]]:
     """Distinct hashed features of each text: its words and runs of punctuation, and whether it repeats itself."""
-    repeats = repeated_share(texts) > MAX_REPEATED
     found = (set(_TOKENS.findall((text or "").lower())) for text in texts.to_pylist())
-    return [list({_features[token] for token in (tokens | {"repeated words"} if again else tokens)}) for tokens, again in zip(found, repeats, strict=True)]
+    return [list({_features[token] for token in (tokens | {"repeated words"} if again else tokens)}) for tokens, again in zip(found, repeated > MAX_REPEATED, strict=True)]
 
 
 def fit_scorer(features: list[list[int]], labels: np.ndarray) -> np.ndarray:
@@ -255,14 +258,19 @@ def score_documents(docs: DataFrame, labels: DataFrame | None = None, training_d
     spark = docs.sparkSession
     learnt = learn_abusive_words(docs, labels, key) if labels is not None else {}
 
-    def as_votes(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        votes = label(texts, langs, learnt)
-        lists = [pa.array(list(rows.astype(np.int32)), pa.list_(pa.int32())) for rows in votes.values()]
-        return pa.StructArray.from_arrays(lists, names=list(votes))
+    def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        repeated = repeated_share(texts)
+        votes = label(texts, langs, learnt, repeated)
+        lists = [*(list(rows.astype(np.int32)) for rows in votes.values()), text_features(texts, repeated)]
+        return pa.StructArray.from_arrays([pa.array(rows, pa.list_(pa.int32())) for rows in lists], names=[*votes, "features"])
+
+    def judge_all(texts: pa.Array, langs: pa.Array) -> pa.Array:
+        slices = [judge(texts[at : at + TEXTS_AT_ONCE], langs[at : at + TEXTS_AT_ONCE]) for at in range(0, max(len(texts), 1), TEXTS_AT_ONCE)]
+        return pa.concat_arrays(slices)
 
-    votes = arrow_udf(as_votes, "struct<quality:array<int>,abuse:array<int>>")("text", "lang")
-    voted = cut_lineage(spark, docs.select(F.col(key).alias("key"), votes.alias("votes")).select("key", "votes.*"), "weak-votes")
-    as_features = arrow_udf(lambda texts: pa.array(text_features(texts), pa.list_(pa.int32())), "array<int>")
+    # Votes and features are all that is needed of a text; they are made once.
+    found = arrow_udf(judge_all, "struct<quality:array<int>,abuse:array<int>,features:array<int>>")("text", "lang")
+    voted = cut_lineage(spark, docs.select(F.col(key).alias("key"), found.alias("found")).select("key", "found.*"), "weak-votes")
     scorers, voted_chances = [], {}
     for target in ("quality", "abuse"):
         patterns = voted.groupBy(target).count().orderBy(target).collect()  # at most 3 per labeller, to the power of their number
@@ -277,20 +285,20 @@ def score_documents(docs: DataFrame, labels: DataFrame | None = None, training_d
         rows = [(row[target], float(chance), min(1.0, float(training_documents / sizes[bool(chance > 0.5)]))) for row, chance in zip(patterns, chances, strict=True)]
         targets = spark.createDataFrame(rows, f"{target} array<int>, chance double, share double")
         drawn = voted.join(F.broadcast(targets), target).where(F.pmod(F.xxhash64("key", F.lit(target)), F.lit(1_000_000)) < F.col("share") * 1_000_000)
-        texts = docs.select(F.col(key).alias("key"), "text").join(F.broadcast(drawn.select("key", "chance")), "key")
-        sample = texts.select("chance", as_features("text").alias("features")).toArrow()
+        sample = drawn.select("chance", "features").toArrow()
         scorers.append(fit_scorer(sample["features"].to_pylist(), sample["chance"].to_numpy()))
     weights = spark.sparkContext.broadcast(np.stack(scorers, 1).astype(np.float32))
 
-    def score(texts: pa.Array, langs: pa.Array) -> pa.Array:
+    def score(features: pa.Array, quality: pa.Array, abuse: pa.Array) -> pa.Array:
         table = weights.value
-        sums = np.array([table[features].sum(0) for features in text_features(texts)]).reshape(-1, 2) + table[-1]
+        bounds, columns = features.offsets.to_numpy(), features.values.to_numpy()
+        sums = np.array([table[columns[a:b]].sum(0) for a, b in itertools.pairwise(bounds.tolist())]).reshape(-1, 2) + table[-1]
         chances = 1 / (1 + np.exp(-np.clip(sums.astype(float), -500, 500)))
-        votes = label(texts, langs, learnt)
-        for i, target in enumerate(("quality", "abuse")):
-            if target in voted_chances:
-                chances[:, i] = np.maximum(chances[:, i], voted_chances[target][_pattern_numbers(votes[target])])
+        for i, (target, votes) in enumerate((("quality", quality), ("abuse", abuse))):
+            if target in voted_chances and len(votes):
+                rows = votes.flatten().to_numpy().reshape(len(votes), -1)
+                chances[:, i] = np.maximum(chances[:, i], voted_chances[target][_pattern_numbers(rows)])
         return pa.StructArray.from_arrays([pa.array(chances[:, 0]), pa.array(chances[:, 1])], names=["quality", "abuse"])
 
-    scored = docs.select(F.col(key), arrow_udf(score, "struct<quality:double,abuse:double>")("text", "lang").alias("score"))
+    scored = voted.select(F.col("key").alias(key), arrow_udf(score, "struct<quality:double,abuse:double>")("features", "quality", "abuse").alias("score"))
     return scored.select(key, "score.*").withColumn("kept", (F.col("quality") < 0.5) & (F.col("abuse") < 0.5))
