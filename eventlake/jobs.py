@@ -17,8 +17,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from eventlake.operators.catalog import create_silver_table
-from eventlake.operators.staging import create_quarantine_table, stage_silver
+from eventlake.operators.staging import QUARANTINE_SCHEMA, stage_silver
+from eventlake.operators.versions import create_versioned_table
+from eventlake.schema import SILVER_SCHEMA
 from eventlake.streaming.ingest import IngestTarget, run_to_end, start_ingest, start_kafka_ingest
 
 REPORT_MODULES = (
@@ -88,8 +89,8 @@ def run(args: argparse.Namespace, spark: SparkSession) -> None:
             )
         run_to_end(query)
     elif args.command == "stage":
-        create_silver_table(spark, args.silver_table, args.silver_location)
-        create_quarantine_table(spark, args.quarantine_table, args.quarantine_location)
+        create_versioned_table(spark, args.silver_table, SILVER_SCHEMA, ("date",), args.silver_location)
+        create_versioned_table(spark, args.quarantine_table, QUARANTINE_SCHEMA, ("date",), args.quarantine_location)
         stage_silver(spark, spark.table(args.raw_table), args.silver_table, args.run_date, args.lookback_days, args.quarantine_table)
     elif args.command == "report":
         find_report(args.name)(spark, args.tables).write.mode("overwrite").parquet(args.out)

@@ -61,7 +61,10 @@ def partition_spec(folder: str) -> str:
 
 def add_partitions(spark: SparkSession, table: str, folders: Iterable[str]) -> None:
     """Make partition folders below a table's location part of it, in one change of the catalog."""
-    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({partition_spec(folder)})" for folder in sorted(folders)))
+    # Declaring a known partition again could move it back to its first folder.
+    known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    if new := sorted(set(folders) - known):
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS " + " ".join(f"PARTITION ({partition_spec(folder)})" for folder in new))
     spark.catalog.refreshTable(table)
 
 

@@ -13,6 +13,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from eventlake.operators import versions
 from eventlake.runtime import session_conf
 from eventlake.schema import RAW_PARTITION_COLUMNS
 
@@ -88,8 +89,14 @@ def replace_date_partitions(spark: SparkSession, df: DataFrame, table: str, date
     rows as they were, so each covered day that got no rows is then
     overwritten explicitly with an empty result.  ``df`` must hold only rows
     of the given dates (or undated rows); columns are matched by name.
+
+    A versioned table (see :mod:`eventlake.operators.versions`) changes in one
+    step; in a plain one, a failure can leave some days replaced and others not.
     """
     dates = sorted({str(d) for d in dates})
+    if versions.is_versioned(spark, table):
+        versions.replace_partitions(spark, table, df, [f"date={d}" for d in dates])
+        return
     target = spark.table(table)
     seen = Observation(f"dates_written_{uuid.uuid4().hex[:8]}")
     clustered = df.select(*target.columns).hint("rebalance", "date")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import contextlib
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,8 +88,8 @@ def child_folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(target) if entry.isDirectory()) if files.exists(target) else []
 
 
-def move_files(spark: SparkSession, source: str, target: str) -> set[str]:
-    """Move the data files below one folder to the same places below another; returns those places.
+def move_files(spark: SparkSession, source: str, target: str, elsewhere: Mapping[str, str] | None = None) -> set[str]:
+    """Move the data files below one folder to the same places below another, or to those that ``elsewhere`` names; returns these places.
 
     Files keep their names, so a move that was interrupted can be repeated.
     """
@@ -102,12 +102,13 @@ def move_files(spark: SparkSession, source: str, target: str) -> set[str]:
             if entry.isDirectory():
                 folders.append(f"{place}/{name}")
             elif not name.startswith(("_", ".")):
+                folder = (elsewhere or {}).get(place.strip("/"), f"{target}{place}")
                 if place not in places:
-                    files.mkdirs(path_of(f"{target}{place}"))
+                    files.mkdirs(path_of(folder))
                     places.add(place)
-                moved = path_of(f"{target}{place}/{name}")
+                moved = path_of(f"{folder}/{name}")
                 if not files.rename(entry.getPath(), moved) and not files.exists(moved):
-                    raise OSError(f"could not move {entry.getPath()} to {target}{place}")
+                    raise OSError(f"could not move {entry.getPath()} to {folder}")
     return {place.strip("/") for place in places}
 
 

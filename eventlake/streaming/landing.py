@@ -19,7 +19,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from eventlake.operators.catalog import add_partitions, create_event_table
+from eventlake.operators.maintenance import REWRITTEN
 from eventlake.operators.sinks import file_options
+from eventlake.operators.versions import partition_folders
 from eventlake.runtime import broadcast_if_small, child_folders, is_complete, move_files, remove_folder
 from eventlake.schema import RAW_PARTITION_COLUMNS
 
@@ -96,7 +98,10 @@ class TableWriter:
 
     def _publish(self, folder: str) -> None:
         """Move the files of a complete batch to the table's partitions, which show them to readers."""
-        if partitions := move_files(self.spark, folder, self.location):
+        # Partitions that were rewritten lie in other folders.
+        rewritten = REWRITTEN in child_folders(self.spark, self.location)
+        moved = partition_folders(self.spark.table(self.table), len(RAW_PARTITION_COLUMNS)) if rewritten else {}
+        if partitions := move_files(self.spark, folder, self.location, moved):
             create_event_table(self.spark, self.table, self.location, self.fmt)
             add_partitions(self.spark, self.table, partitions)
 

@@ -79,7 +79,7 @@ def test_a_writer_that_fails_anywhere_loses_and_repeats_nothing(spark, tmp_path,
     offer(records(spark, 0, 9), store)
     run = getattr(landing, step)
 
-    def fail_half_way(*args):
+    def fail_half_way(*args, **_):
         if step == "move_files":  # with one of its folders moved
             run(args[0], f"{args[1]}/topic=item_liked/date=2025-03-01", f"{args[2]}/topic=item_liked/date=2025-03-01")
         raise OSError("lost")
