@@ -112,6 +112,11 @@ class TableWriter:
             self._stage(rows, folder, options or file_options())
         self._publish(folder)
 
+    def land_new(self, rows: DataFrame) -> int:
+        """Land those rows with a ``partition`` and an ``offset`` that haven't landed yet, as the next batch; returns their number."""
+        done = self._batches(self.name)
+        return self.land_records(lambda landed: without_landed(rows, landed), done[-1] + 1 if done else 0)
+
     def land_records(self, make_rows: Callable[[DataFrame | None], DataFrame], batch: int, options: dict[str, str] | None = None) -> int:
         """Land a batch of log records; returns the number of its rows.
 
