@@ -86,9 +86,11 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, min_coverage: fl
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.tobytes() for x in own], pa.binary()), pa.array(seeds, pa.list_(pa.int64()))], names=["item", "item_words", "seeds"])
 
     item_kind = benchmark.schema[item_key].dataType.simpleString()
-    items = benchmark.select(F.col(item_key), _plain_words(F.col("text")))
-    items = cut_lineage(spark, items.mapInArrow(item_words, f"item {item_kind}, item_words binary, seeds array<long>"), "benchmark-words")
-    seeds = items.select("item", "item_words", F.explode("seeds").alias("seed"))
+    # Items may lack an id or share one: a number tells them apart.  Repeated rows count once.
+    items = benchmark.dropDuplicates([item_key, "text"]).select(F.col(item_key), _plain_words(F.col("text")))
+    items = items.mapInArrow(item_words, f"item {item_kind}, item_words binary, seeds array<long>").withColumn("number", F.monotonically_increasing_id())
+    items = cut_lineage(spark, items, "benchmark-words")
+    seeds = items.select("number", F.explode("seeds").alias("seed"))
     known = spark.sparkContext.broadcast(_seed_filter(seeds))
 
     def shared_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +120,7 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, min_coverage: fl
     kind = docs.schema[key].dataType.simpleString()
     texts = docs.select(F.col(key).alias("key"), _plain_words(F.col("text")))
     shared = cut_lineage(spark, texts.mapInArrow(shared_words, f"row long, key {kind}, words binary, seeds array<long>"), "benchmark-seeds")
-    pairs = shared.select("row", F.explode("seeds").alias("seed")).join(seeds.select("seed", "item"), "seed").select("row", "item").distinct()
+    pairs = shared.select("row", F.explode("seeds").alias("seed")).join(seeds, "seed").select("row", "number").distinct()
 
     def cover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,6 +128,6 @@ def find_benchmark_texts(docs: DataFrame, benchmark: DataFrame, min_coverage: fl
             coverage = [covered / (len(item.as_py()) // 8) for (covered, _), item in zip(tiles, batch.column(3), strict=True)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(coverage, pa.float64()), pa.array([x for _, x in tiles], pa.int64())], names=["key", "item", "coverage", "n_tiles"])
 
-    both = pairs.join(shared.select("row", "key", "words"), "row").join(items.select("item", "item_words"), "item")
+    both = pairs.join(shared.select("row", "key", "words"), "row").join(items.select("number", "item", "item_words"), "number")
     tiled = both.select("key", "item", "words", "item_words").mapInArrow(cover, f"key {kind}, item {item_kind}, coverage double, n_tiles long")
     return tiled.where(F.col("coverage") >= min_coverage).withColumnsRenamed({"key": key, "item": item_key})

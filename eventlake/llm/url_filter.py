@@ -56,7 +56,12 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     """
     intervals = validity_intervals(entries)
     depth = intervals.agg(F.max(F.size(F.split("pattern", "/")) - 1)).first()[0] or 0
-    keyed = captures.drop("blocked", "rule").withColumn("_site", F.when(F.col(url).isNotNull(), site_of(F.col(url), depth))).withColumn("_day", F.to_date(fetched))
+    # Days are those of UTC, whatever the session's time zone.
+    timed = captures.schema[fetched].dataType.typeName() == "timestamp"
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(fetched) / 86400).cast("int")) if timed else F.to_date(fetched)
+    site = F.when(F.col(url).isNotNull(), site_of(F.col(url), depth))
+    kept = F.struct(*[F.col(name) for name in captures.columns if name not in ("blocked", "rule")])
+    keyed = captures.select(kept.alias("capture"), site.alias("_site"), day.alias("_day"))
     sites = keyed.where("_site.host <> '' AND _day IS NOT NULL").select("_site", "_day").distinct()
     covered = sites.select("_site", "_day", F.explode(site_patterns(F.col("_site"))).alias("pattern"))
 
@@ -72,4 +77,4 @@ def filter_urls(captures: DataFrame, entries: DataFrame, url: str = "url", fetch
     rule = F.struct("pattern", "category", F.col("latest.since").alias("since"))
     matched = covered.join(active.withColumnRenamed("day", "_day"), ["pattern", "_day"])
     verdicts = matched.groupBy("_site", "_day").agg(F.max_by(rule, F.struct(F.length("pattern"), "pattern", "category")).alias("rule"))
-    return keyed.join(verdicts, ["_site", "_day"], "left").drop("_site", "_day").withColumn("blocked", F.col("rule").isNotNull())
+    return keyed.join(verdicts, ["_site", "_day"], "left").select("capture.*", "rule", F.col("rule").isNotNull().alias("blocked"))
