@@ -156,3 +156,14 @@ def test_skip_empty_batch_writes_only_batches_with_rows(spark, tmp_path):
     writer = checkpoint_resume(micro_batch_sink(stream, skip_empty_batch(write)), str(tmp_path / "cp"))
     run_to_end(trigger_stream(writer, drain=True).start())
     assert [rows for _, rows in seen] == [2]
+
+
+def test_a_changelog_without_rows_reaches_its_first_snapshot(spark, tmp_path):
+    from eventlake.streaming.stateful import write_changelog
+
+    write, path = write_changelog(f"{tmp_path}/log", ["key"], compact_every=2), f"{tmp_path}/log"
+    for batch in range(3):
+        write(spark.createDataFrame([], "key string, value long"), batch)
+    write(spark.createDataFrame([("a", 1)], "key string, value long"), 3)
+    write(spark.createDataFrame([("a", 2)], "key string, value long"), 4)
+    assert [tuple(row) for row in latest_per_key(spark, path, ["key"]).collect()] == [("a", 2)]
