@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.functions.timestamps import MICROS_PER_DAY, iso_week_monday, utc_date
+from eventlake.functions.timestamps import MICROS_PER_DAY, iso_week_monday, utc_date, utc_floor
 from eventlake.plans.silver_metrics import load_silver
 
 SESSION_GAP_SECONDS = 30 * 60
@@ -266,19 +266,26 @@ def time_to_first_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: first event, first order, whole seconds between them and events before the first order.
 
     Users who never ordered have null first order and seconds, and all their
-    events count as before.  Two per-user partial aggregates joined on the
-    user (one row per user on one side, so adaptive execution can split a
-    hot user's rows); no window holds a user's events.
+    events count as before.  Events are counted per user and hour first; single
+    events matter only in the hour of the first order, so no task reads all
+    events of a busy user.
     """
-    silver = load_silver(spark, tables_dir)
-    firsts = silver.groupBy("user_id").agg(
+    silver = load_silver(spark, tables_dir).select("user_id", "event_ts", "event_type", utc_floor("event_ts", 3600).alias("hour"))
+    hours = silver.groupBy("user_id", "hour").agg(
         F.min("event_ts").alias("first_seen"),
         F.min(F.when(F.col("event_type") == "item_ordered", F.col("event_ts"))).alias("first_order"),
+        F.count(F.lit(1)).alias("events"),
     )
-    before = silver.join(firsts.select("user_id", "first_order"), "user_id").groupBy("user_id").agg(
-        F.count(F.when(F.col("first_order").isNull() | (F.col("event_ts") < F.col("first_order")), 1)).alias("events_before")
+    hours = hours.withColumn("first_order", F.min("first_order").over(Window.partitionBy("user_id")))
+    whole_hour_before = F.col("first_order").isNull() | (F.col("hour") < utc_floor("first_order", 3600))
+    users = hours.groupBy("user_id", "first_order").agg(
+        F.min("first_seen").alias("first_seen"), F.sum(F.when(whole_hour_before, F.col("events")).otherwise(0)).alias("earlier_hours")
     )
+    ordered = users.where(F.col("first_order").isNotNull()).select("user_id", "first_order", utc_floor("first_order", 3600).alias("hour"))
+    same_hour = silver.join(ordered, ["user_id", "hour"]).where(F.col("event_ts") < F.col("first_order"))
+    same_hour = same_hour.groupBy("user_id").agg(F.count(F.lit(1)).alias("same_hour"))
     seconds = F.floor((F.unix_micros("first_order") - F.unix_micros("first_seen")) / F.lit(1_000_000)).cast("bigint")
-    return firsts.join(before, "user_id").select(
-        "user_id", "first_seen", "first_order", seconds.alias("seconds_to_first_order"), "events_before"
+    before = F.col("earlier_hours") + F.coalesce("same_hour", F.lit(0))
+    return users.join(same_hour, "user_id", "left").select(
+        "user_id", "first_seen", "first_order", seconds.alias("seconds_to_first_order"), before.alias("events_before")
     )

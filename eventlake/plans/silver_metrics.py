@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.money import line_revenue, money_sum, money_sum_or_zero
 from eventlake.functions.timestamps import iso_week_monday, utc_date, utc_floor
-from eventlake.runtime import read_table
+from eventlake.runtime import broadcast_if_small, cut_lineage, read_table
 from eventlake.schema import CATEGORIES
 
 
@@ -381,8 +381,12 @@ def buyer_rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         .agg(F.max("date").alias("last"), F.count(F.lit(1)).alias("orders"), money_sum_or_zero(line_revenue("price", "quantity")).alias("spend"))
         .select("user_id", F.date_diff(latest, "last").alias("recency_days"), "orders", "spend")
     )
-    scored = buyers.join(_fifths(buyers, "recency_days", "recency_score", largest_first=True), "recency_days")
-    scored = scored.join(_fifths(buyers, "orders", "frequency_score"), "orders").join(_fifths(buyers, "spend", "monetary_score"), "spend")
+    buyers = cut_lineage(spark, buyers, "buyers")
+    scored = buyers
+    for column, score in (("recency_days", "recency_score"), ("orders", "frequency_score"), ("spend", "monetary_score")):
+        # Most buyers may share one value, such as a single order: a small table of scores goes to them instead.
+        scores = _fifths(buyers, column, score, largest_first=column == "recency_days")
+        scored = scored.join(broadcast_if_small(scores), column)
     return scored.select("user_id", "recency_days", "orders", "spend", "recency_score", "frequency_score", "monetary_score")
 
 
@@ -399,15 +403,25 @@ FROM pairs JOIN held USING (item_id) QUALIFY rank <= 10
 """
 
 
-def items_bought_together(spark: SparkSession, tables_dir: str, partners: int = 10) -> DataFrame:
+# Items of one user and day that a task pairs with the others of that day.
+BASKET_PART_ITEMS = 500
+
+
+def items_bought_together(spark: SparkSession, tables_dir: str, partners: int = 10, part_items: int = BASKET_PART_ITEMS) -> DataFrame:
     """Per item, the items most often ordered by the same user on the same day, for cross-selling.
 
     Each pair is counted in one direction and then turned round, which halves the joined rows.
+    A day on which a user ordered very many items is split into parts of about
+    ``part_items``, which different tasks pair with all items of that day.
     """
     orders = load_silver(spark, tables_dir).filter(_is("item_ordered"))
     baskets = orders.select("user_id", "date", "item_id").distinct()
-    others = baskets.withColumnRenamed("item_id", "partner_id")
-    pairs = baskets.join(others, ["user_id", "date"]).filter(F.col("item_id") < F.col("partner_id"))
+    sizes = baskets.groupBy("user_id", "date").agg(F.ceil(F.count(F.lit(1)) / part_items).alias("parts"))
+    large = cut_lineage(spark, sizes.filter(F.col("parts") > 1), "large-baskets")
+    split = baskets.join(broadcast_if_small(large), ["user_id", "date"], "left").withColumn("parts", F.coalesce("parts", F.lit(1)))
+    others = split.select("user_id", "date", F.col("item_id").alias("partner_id"), F.pmod(F.xxhash64("item_id"), "parts").alias("part"))
+    seekers = split.select("user_id", "date", "item_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    pairs = seekers.join(others, ["user_id", "date", "part"]).filter(F.col("item_id") < F.col("partner_id"))
     counted = pairs.groupBy("item_id", "partner_id").agg(F.count(F.lit(1)).alias("baskets"))
     sides = F.array(F.struct("item_id", "partner_id"), F.struct(F.col("partner_id").alias("item_id"), F.col("item_id").alias("partner_id")))
     both = counted.select(F.inline(sides), "baskets")

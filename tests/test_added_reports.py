@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from eventlake.operators.catalog import create_event_table, create_silver_table
 from eventlake.operators.staging import stage_silver
-from eventlake.plans import source_health, staging_review
+from eventlake.plans import silver_metrics, source_health, staging_review
 from eventlake.runtime import read_table
 from eventlake.schema import RAW_COLUMNS, SILVER_COLUMNS
 
@@ -59,3 +59,9 @@ def test_restage_impact_adds_up_and_is_empty_after_staging(spark, tmp_path):
     spark.table(raw_t).write.parquet(str(out / "raw_events.parquet"))
     after = staging_review.restage_impact_report(spark, str(out), "2025-03-08", 3).collect()
     assert all(r["added"] == r["removed"] == r["changed"] == 0 for r in after)
+
+
+def test_items_of_a_large_basket_are_paired_in_parts(spark):
+    folder = data_dir("sf0.01")
+    whole, split = (silver_metrics.items_bought_together(spark, folder, part_items=n).collect() for n in (10**6, 2))
+    assert whole and sorted(whole) == sorted(split)

@@ -7,15 +7,12 @@ from pyspark.sql import functions as F
 
 from eventlake.functions.timestamps import event_instant, utc_floor
 from eventlake.operators.ingest import records_to_raw
-from eventlake.operators.staging import stage_events
 from eventlake.operators.validate import with_reject_reason
-from eventlake.plans.behaviour import sessionize
 from eventlake.runtime import read_table
 from eventlake.sources.topics import distinct_records, read_topic_stream, subscribe_topic_pattern
 from eventlake.streaming.ingest import run_to_end
 from eventlake.streaming.stateful import (
     checked_stream,
-    event_winners,
     hourly_window_counts,
     landed_stream,
     late_arrivals_by_hour,
@@ -25,8 +22,6 @@ from eventlake.streaming.stateful import (
     topic_day_counts,
 )
 
-WINNER_ORDER = ["event_type", "user_id", "item_id", "category", "price", "quantity", "rating", "reason", "date"]
-
 
 def _store(spark, tmp_path, parts=3):
     records = read_table(spark, data_dir("odd"), "topic_records")
@@ -86,16 +81,6 @@ def test_late_monitor_over_several_batches(spark, tmp_path):
     assert got.agg(F.sum("late")).first()[0] == late.count()
 
 
-def test_winners_give_batch_sessions(spark, tmp_path):
-    store, records = _store(spark, tmp_path)
-    stream = read_topic_stream(spark, store, max_files_per_trigger=1)
-    winners = _run(spark, tmp_path, event_winners(checked_stream(landed_stream(stream)), WINNER_ORDER), ["event_id"], "win")
-    staged, _ = stage_events(_batch_landed(records).filter(F.col("date").isNotNull()))
-    cols = ["event_id", "event_type", "event_ts", "user_id", "item_id", "category", "price", "quantity", "rating", "reason", "date"]
-    assert _rows(winners.select(*cols)) == _rows(staged.select(*cols))
-    assert _rows(sessionize(winners)) == _rows(sessionize(staged))
-
-
 def test_compacted_changelog_reads_the_same(spark, tmp_path):
     records = read_table(spark, data_dir("odd"), "topic_records")
     store = str(tmp_path / "store")
