@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventlake.llm.words import SEPARATORS
-from eventlake.runtime import cut_lineage
+from eventlake.runtime import broadcast_if_small, cut_lineage
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -71,7 +71,8 @@ MAX_DISTANCE = 30.7
 MEDIAN_DISTANCE = 2.366
 # A statistic of a text with this many words is trusted about 70 % as much as one of a very long text.
 HALF_EVIDENCE_WORDS = 50
-CONCENTRATION_STEPS = 3
+# Concentration ends when no cohort's spread falls below this share of its smallest so far.
+SETTLED = 0.999
 
 _NAMES = tuple(TOLERANCES)
 _PAIRS = [(i, j) for i in range(len(_NAMES)) for j in range(i + 1)]
@@ -100,7 +101,7 @@ def _squared_distance() -> Column:
 
 
 def _estimate(points: DataFrame) -> DataFrame:
-    """Per cohort of ``points``: their centre, and the Cholesky root of their covariance widened by the tolerances."""
+    """Per cohort of ``points``: their centre, the Cholesky root of their covariance widened by the tolerances, and its ``spread`` (the determinant's root)."""
     products = [F.avg(F.col(_NAMES[i]) * F.col(_NAMES[j])).alias(f"product{i}{j}") for i, j in _PAIRS]
     out = points.groupBy("cohort").agg(*(F.avg(name).alias(f"centre{i}") for i, name in enumerate(_NAMES)), *products)
     for i, j in _PAIRS:
@@ -110,12 +111,14 @@ def _estimate(points: DataFrame) -> DataFrame:
         for k in range(j):
             rest = rest - F.col(f"root{i}{k}") * F.col(f"root{j}{k}")
         out = out.withColumn(f"root{i}{j}", F.sqrt(rest) if i == j else rest / F.col(f"root{j}{j}"))
-    return out.drop(*(f"product{i}{j}" for i, j in _PAIRS))
+    spread = reduce(lambda total, i: total * F.col(f"root{i}{i}"), range(len(_NAMES)), F.lit(1.0))
+    return out.withColumn("spread", spread).drop(*(f"product{i}{j}" for i, j in _PAIRS))
 
 
 def _closest_half(points: DataFrame) -> DataFrame:
     """The half of each cohort with the smallest ``distance``."""
     middle = points.groupBy("cohort").agg(F.percentile_approx("distance", 0.5, _ACCURACY).alias("middle"))
+    middle = broadcast_if_small(cut_lineage(points.sparkSession, middle, "quality-middle"))
     return points.join(middle, "cohort").where(F.col("distance") <= F.col("middle")).drop("middle")
 
 
@@ -136,7 +139,8 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", cohort: tuple[str, ...
 
     points = counted.where(~F.col("base_failed")).select("cohort", "n_words", *_statistics())
     middles = points.groupBy("cohort").agg(*(F.percentile_approx(name, 0.5, _ACCURACY).alias(f"middle{i}") for i, name in enumerate(_NAMES)))
-    middles = cut_lineage(spark, middles, "quality-middles")
+    # One row per cohort goes to all documents: a cohort may hold a third of them.
+    middles = broadcast_if_small(cut_lineage(spark, middles, "quality-middles"))
 
     def centred(rows: DataFrame) -> DataFrame:
         """Statistics as deviations from the cohort's medians, smaller where a short text gives little evidence."""
@@ -147,13 +151,17 @@ def judge_documents(docs: DataFrame, key: str = "doc_id", cohort: tuple[str, ...
     points = centred(points)
     near = reduce(lambda total, name: total + F.pow(F.col(name) / TOLERANCES[name], 2), _NAMES, F.lit(0.0))
     subset = _closest_half(points.withColumn("distance", near))
-    for _ in range(CONCENTRATION_STEPS):
-        estimate = cut_lineage(spark, _estimate(subset), "quality-estimate")
-        measured = points.join(estimate, "cohort").withColumn("distance", _squared_distance()).select("cohort", *_NAMES, "distance")
+    least = points.select("cohort").distinct().withColumn("least", F.lit(float("inf")))
+    while True:
+        estimate = cut_lineage(spark, _estimate(subset).join(least, "cohort"), "quality-estimate")
+        measured = points.join(broadcast_if_small(estimate), "cohort").withColumn("distance", _squared_distance()).select("cohort", *_NAMES, "distance")
+        if estimate.where(F.col("spread") < SETTLED * F.col("least")).isEmpty():
+            break
+        least = estimate.select("cohort", F.least("least", "spread").alias("least"))
         subset = _closest_half(measured)
     # The closest half is less spread than the whole: distances are scaled so that their median is that of normal data.
     middle = measured.groupBy("cohort").agg(F.greatest(F.percentile_approx("distance", 0.5, _ACCURACY) / MEDIAN_DISTANCE, F.lit(1.0)).alias("scale"))
-    limits = cut_lineage(spark, estimate.join(middle, "cohort"), "quality-limits")
+    limits = broadcast_if_small(cut_lineage(spark, estimate.join(middle, "cohort"), "quality-limits"))
 
     good = counted.where(~F.col("base_failed"))
     judged = centred(good.select("key", "cohort", *COUNTS, "base_failed", *_statistics())).join(limits, "cohort")

@@ -17,7 +17,7 @@ from eventlake.llm import quality_classifier
 from eventlake.llm.components import connected_components
 from eventlake.llm.decontamination import find_benchmark_texts
 from eventlake.llm.personal_data import PATTERN_KINDS, find_spans, luhn, mask_text, masked, personal_data
-from eventlake.llm.quality_rules import COUNTS, judge_documents
+from eventlake.llm.quality_rules import COUNTS, MEDIAN_DISTANCE, SETTLED, TOLERANCES, judge_documents
 from eventlake.llm.simhash import group_near_duplicates, link_fingerprints
 from eventlake.llm.substring_dedup import remove_repeated_passages
 from eventlake.llm.url_filter import filter_urls
@@ -81,6 +81,37 @@ def test_outliers_of_a_cohort_are_rejected(spark):
     assert sorted(row.doc_id for row in judged.where("NOT kept").collect()) == [0, 1, 2, 3, 4]
 
 
+def plain_distances(words: np.ndarray, chars: np.ndarray, symbols: np.ndarray, repeats: np.ndarray) -> np.ndarray:
+    """Robust distances of one cohort, with numpy."""
+
+    def middle(values: np.ndarray) -> np.ndarray:
+        return np.sort(values, axis=0)[(len(values) + 1) // 2 - 1]
+
+    points = np.stack([np.sqrt(symbols / np.maximum(chars, symbols)), np.log(chars / words), np.sqrt(repeats / words)], 1)
+    points = (points - middle(points)) * np.sqrt(words / (words + 50))[:, None]
+    widths = np.array([*TOLERANCES.values()])
+    distance, least = ((points / widths) ** 2).sum(1), np.inf
+    while True:
+        half = points[distance <= middle(distance)]
+        spread = np.cov(half.T, bias=True) + np.diag(widths**2)
+        away = points - half.mean(0)
+        distance = (away @ np.linalg.inv(spread) * away).sum(1)
+        size = np.sqrt(np.linalg.det(spread))
+        if size >= SETTLED * least:
+            return distance / max(middle(distance) / MEDIAN_DISTANCE, 1)
+        least = min(least, size)
+
+
+def test_distances_equal_a_plain_estimate(spark):
+    """Invented texts with more or fewer symbols, long words and repetition."""
+    texts = [" ".join([sentence(i, 30 + 7 * i), "#" * (i % 9), "longerword " * (i % 5), *[sentence(i, 6)] * (i % 3)]) for i in range(61)]
+    rows = judge_documents(spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string"))
+    rows = rows.where("NOT base_failed").collect()
+    counts = [np.array([row[name] for row in rows], float) for name in ("n_words", "word_chars", "n_symbols", "n_repeat_words")]
+    assert len(rows) > 50
+    np.testing.assert_allclose([row.distance for row in rows], plain_distances(*counts), rtol=1e-6, atol=1e-9)
+
+
 def plain_fingerprint(text: str | None) -> int:
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     shingles = [" ".join(words[i : i + 3]) for i in range(max(len(words) - 2, 1))] if words else []
