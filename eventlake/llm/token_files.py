@@ -11,7 +11,8 @@ file system, and a lost task is simply run again.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import itertools
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -161,17 +162,20 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
     ).write.parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, key: str = "doc_id", only: Sequence | None = None) -> DataFrame:
     """Every document of the files: its key, ``start`` (ids of all documents before it), ``n_tokens`` and ``ids``.
 
     ``ids`` holds little-endian unsigned 32-bit integers.  Only one number per
-    shard, its share of all ids, meets in one place.
+    shard, its share of all ids, meets in one place.  With ``only``, a few keys,
+    just their documents are returned, and no symbols but theirs are expanded.
     """
     blocks = spark.read.parquet(path)
     kind = blocks.schema["keys"].dataType.elementType.simpleString()
     shards = blocks.groupBy("shard").agg(F.sum("n_tokens").alias("n"))
     before = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
 
+    wanted = None if only is None else frozenset(only)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
@@ -181,17 +185,21 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id") -> Dat
                 widths = np.concatenate((np.ones(1, np.int64), np.frombuffer(row["rule_lengths"], _LITTLE)))
                 ends = np.concatenate(([0], np.cumsum(widths[np.where(symbols < first, 0, symbols.astype(np.int64) - first + 1)])))
                 starts = ends[row["begins"]]
+                keys, sizes = pa.array(row["keys"], batch.schema.field("keys").type.value_type), np.diff(starts)
+                starts = starts[:-1] + row["start"]
+                if wanted is not None:
+                    found = np.flatnonzero([name in wanted for name in row["keys"]])
+                    symbols = np.concatenate([symbols[row["begins"][at] : row["begins"][at + 1]] for at in found])
+                    keys, starts, sizes = keys.take(pa.array(found)), starts[found], sizes[found]
                 ids = expand(symbols, rules, first).astype(_LITTLE).tobytes()
+                bounds = np.concatenate(([0], 4 * np.cumsum(sizes))).tolist()
                 yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(row["keys"], batch.schema.field("keys").type.value_type),
-                        pa.array(starts[:-1] + row["start"]),
-                        pa.array(np.diff(starts)),
-                        pa.array([ids[4 * a : 4 * b] for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True)], pa.binary()),
-                    ],
+                    [keys, pa.array(starts), pa.array(sizes), pa.array([ids[a:b] for a, b in itertools.pairwise(bounds)], pa.binary())],
                     names=["key", "start", "n_tokens", "ids"],
                 )
 
+    if only is not None:
+        blocks = blocks.where(F.arrays_overlap("keys", F.array(*map(F.lit, only)).cast(f"array<{kind}>")))
     placed = blocks.join(F.broadcast(before), "shard").withColumn("start", F.col("start") + F.col("before"))
     columns = ["start", "first_symbol", "keys", "begins", "rules", "rule_lengths", "symbols"]
     return placed.select(columns).mapInArrow(read, f"key {kind}, start long, n_tokens long, ids binary").withColumnRenamed("key", key)

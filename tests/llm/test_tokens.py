@@ -82,6 +82,8 @@ def test_token_files_give_back_all_ids_in_order(spark, docs, texts, tokenizers,
     assert [np.frombuffer(r.ids, "<u4").tolist() for r in rows] == want
     assert [r.start for r in rows] == np.cumsum([0, *map(len, want)])[:-1].tolist()
     assert [r.n_tokens for r in rows] == [*map(len, want)]
+    few = read_token_files(spark, f"{tmp_path}/ids", only=[10, 0, 7, len(texts)]).collect()
+    assert sorted(few) == [rows[0], rows[7], rows[10]]
 
 
 def test_counts_equal_a_unigram_tokenizer(docs, texts, tokenizers):
