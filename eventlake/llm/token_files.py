@@ -11,7 +11,6 @@ file system, and a lost task is simply run again.
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -20,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlake.llm.token_ids import encoder
+from eventlake.llm.token_ids import encoder, text_slices
 
 BLOCK_TOKENS = 1 << 20
 # A pair gets a rule when it occurs this often in a block; a rule costs about three symbols.
@@ -33,9 +32,9 @@ _LITTLE = np.dtype("<u4")
 
 def _rank_pairs(keys: np.ndarray, inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs that occur at least ``least`` times, most frequent first, and each position's pair among them (their number if none)."""
-    slots = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(42)).astype(np.int64)
-    # A hashed count leaves out most rare pairs before the exact one.
-    at = np.flatnonzero(inside & (np.bincount(slots)[slots] >= least))
+    # A hashed count, small enough for the processor's cache, leaves out most rare pairs before the exact one.
+    slots = ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(46)).astype(np.int64)
+    at = np.flatnonzero(inside & (np.bincount(slots) >= least)[slots])
     coded = pa.array(keys[at]).dictionary_encode()
     pairs, which = coded.dictionary.to_numpy(), coded.indices.to_numpy()
     counts = np.bincount(which, minlength=len(pairs))
@@ -67,13 +66,14 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int, least: int
         padded = np.concatenate(([len(pairs)], rank, [len(pairs)]))
         chosen = (rank < len(pairs)) & (rank < padded[:-2]) & (rank <= padded[2:])
         where = np.flatnonzero(chosen)
-        used, number = np.unique(rank[where], return_inverse=True)
-        if not len(used):
+        taken = rank[where]
+        used = np.bincount(taken, minlength=len(pairs)) > 0
+        if not used.any():
             break
-        made = pairs[used]
+        made, number = pairs[used], (np.cumsum(used) - 1)[taken]
         rules.append(np.stack([made >> np.uint64(32), made & np.uint64(0xFFFFFFFF)], 1).astype(np.uint32))
         symbols[where] = next_symbol + number
-        next_symbol += len(used)
+        next_symbol += len(made)
         keep = np.ones(len(symbols), bool)
         keep[where + 1] = False
         bounds = np.concatenate(([0], np.cumsum(keep)))[bounds]
@@ -83,14 +83,15 @@ def compress(ids: np.ndarray, bounds: np.ndarray, first_symbol: int, least: int
 
 def rule_lengths(rules: np.ndarray, first_symbol: int) -> np.ndarray:
     """Ids that each rule expands to; a rule only uses symbols made before it."""
-    lengths: list[int] = []
-    for pair in rules.tolist():
-        lengths.append(sum(1 if symbol < first_symbol else lengths[symbol - first_symbol] for symbol in pair))
-    return np.array(lengths, np.uint32)
+    inner = np.where(rules < first_symbol, 0, rules.astype(np.int64) - first_symbol + 1)
+    lengths, before = np.ones(len(rules) + 1, np.uint32), None
+    while before is None or (lengths != before).any():  # once for every level of rules within rules
+        before = lengths.copy()
+        lengths[1:] = before[inner].sum(1)
+    return lengths[1:]
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
-    """The ids that symbols stand for."""
+def _expand_few(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
     while (rule := symbols >= first_symbol).any():
         width = 1 + rule.astype(np.int64)
         start = np.cumsum(width) - width
@@ -102,6 +103,17 @@ def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndar
     return symbols
 
 
+def expand(symbols: np.ndarray, rules: np.ndarray, first_symbol: int) -> np.ndarray:
+    """The ids that symbols stand for."""
+    if len(symbols) < 4 * len(rules) or not len(rules):
+        return _expand_few(symbols, rules, first_symbol)
+    # Every rule is expanded once, then copied to wherever it is used.
+    ids = np.concatenate((np.arange(first_symbol, dtype=np.uint32), _expand_few(rules.ravel(), rules, first_symbol)))
+    ends = np.cumsum(np.concatenate(([0], np.ones(first_symbol, np.int64), rule_lengths(rules, first_symbol))))
+    known = pa.Array.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(4 * ends), pa.py_buffer(ids)])
+    return np.frombuffer(known.take(pa.array(symbols)).buffers()[2], np.uint32)
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, key: str = "doc_id", block_tokens: int = BLOCK_TOKENS) -> None:
     """Encode every whole text, end it with ``end_id`` and write all ids to ``path`` in ascending key order.
 
@@ -141,8 +153,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, k
                 ("keys", pa.list_(batch.schema.field(0).type)), ("begins", pa.list_(pa.int64())),
                 ("rules", pa.binary()), ("rule_lengths", pa.binary()), ("symbols", pa.binary()),
             ])
-            for at in range(0, len(batch), 500):
-                part = batch.slice(at, 500)
+            for part in text_slices(batch, 1):
                 ids, bounds = coder.encode(part.column(1), end_id)
                 for name, text in zip(part.column(0).to_pylist(), np.split(ids, bounds[1:-1]), strict=True):
                     keys.append(name)
@@ -191,12 +202,10 @@ def read_token_files(spark: SparkSession, path: str, key: str = "doc_id", only:
                     found = np.flatnonzero([name in wanted for name in row["keys"]])
                     symbols = np.concatenate([symbols[row["begins"][at] : row["begins"][at + 1]] for at in found])
                     keys, starts, sizes = keys.take(pa.array(found)), starts[found], sizes[found]
-                ids = expand(symbols, rules, first).astype(_LITTLE).tobytes()
-                bounds = np.concatenate(([0], 4 * np.cumsum(sizes))).tolist()
-                yield pa.RecordBatch.from_arrays(
-                    [keys, pa.array(starts), pa.array(sizes), pa.array([ids[a:b] for a, b in itertools.pairwise(bounds)], pa.binary())],
-                    names=["key", "start", "n_tokens", "ids"],
-                )
+                ids = expand(symbols, rules, first).astype(_LITTLE, copy=False)
+                bounds = np.concatenate(([0], 4 * np.cumsum(sizes))).astype(np.int32)
+                texts = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(bounds), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([keys, pa.array(starts), pa.array(sizes), texts], names=["key", "start", "n_tokens", "ids"])
 
     if only is not None:
         blocks = blocks.where(F.arrays_overlap("keys", F.array(*map(F.lit, only)).cast(f"array<{kind}>")))

@@ -12,7 +12,7 @@ from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 from eventlake.llm.packing import OpenSequences, cut, pack_documents
 from eventlake.llm.token_counts import PieceCounter, count_tokens, load_vocabulary, vocabulary_path
 from eventlake.llm.token_files import compress, expand, read_token_files, rule_lengths, write_token_files
-from eventlake.llm.token_ids import encoder, tokenizer_path
+from eventlake.llm.token_ids import PieceEncoder, encoder, text_slices, tokenizer_path
 from eventlake.llm.words import SEPARATORS
 
 
@@ -32,6 +32,37 @@ def test_pieces_give_the_ids_of_whole_texts(texts):
     assert [ids[a:b].tolist() for a, b in zip(bounds[:-1], bounds[1:], strict=True)] == [[*x, 7] for x in want]
 
 
+def test_new_words_are_encoded_many_at_a_time():
+    coder, texts = PieceEncoder(tokenizer_path()), []
+
+    class Counted:
+        def encode_batch_fast(self, batch, **options):
+            texts.extend(batch)
+            return library.encode_batch_fast(batch, **options)
+
+    library, coder.tokenizer = coder.tokenizer, Counted()
+    text = " ".join(f"w{i}é," for i in range(1000)) + " \n"
+    ids, _ = coder.encode(pa.array([text, None, "w1"]), 7)
+    assert ids.tolist() == [*library.encode(text, add_special_tokens=False).ids, 7, 7, *library.encode("w1").ids, 7]
+    assert len(texts) < 20
+
+
+def test_slices_keep_all_rows_and_bound_their_text(monkeypatch):
+    monkeypatch.setattr("eventlake.llm.token_ids._SLICE_BYTES", 10)
+    texts = ["abc", None, "defgh", "x" * 50, "", "ij", "k" * 9, "l"]
+    slices = [part.column(0).to_pylist() for part in text_slices(pa.record_batch([pa.array(texts)], names=["text"]), 0)]
+    assert sum(slices, []) == texts and len(slices) > 2
+    assert all(sum(len(text or "") for text in part[:-1]) <= 10 for part in slices)
+    assert not list(text_slices(pa.record_batch([pa.array([], pa.string())], names=["text"]), 0))
+
+
+def test_rules_used_often_are_expanded_once():
+    rules = np.array([[0, 1], [4, 2], [5, 5]], np.uint32)
+    symbols = np.array([6, 3, 5, 4] * 10, np.uint32)
+    assert rule_lengths(rules, 4).tolist() == [2, 3, 6]
+    assert expand(symbols, rules, 4).tolist() == [0, 1, 2, 0, 1, 2, 3, 0, 1, 2, 0, 1] * 10
+
+
 def test_packed_pieces_rebuild_every_document(docs, texts, tokenizers):
     rows = pack_documents(docs, tokenizer_path(tokenizers), 2).collect()
     found = {}
